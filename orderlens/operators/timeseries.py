@@ -258,8 +258,8 @@ def gap_intervals(orders: DataFrame) -> DataFrame:
 def _baseline_stats(state: DataFrame) -> DataFrame:
     w = _whole()
     n = F.col("n_orders")
-    return state.withColumn("mean", F.avg(F.when("in_baseline", n)).over(w)).withColumn(
-        "std", F.stddev_samp(F.when("in_baseline", n)).over(w)
+    return state.withColumn("mean", F.avg(F.when(F.col("in_baseline"), n)).over(w)).withColumn(
+        "std", F.stddev_samp(F.when(F.col("in_baseline"), n)).over(w)
     )
 
 
@@ -327,7 +327,7 @@ def monthly_volume_forecast(
     ``z`` = (n - expected) / residual_std. A month with fewer than
     ``min_history`` earlier months, or a perfect fit, has no forecast.
     ``judgement``: 'below_expected' if z ≤ -threshold, 'above_expected' if
-    z ≥ threshold, 'as_expected' otherwise, 'no_history' without a forecast.
+    z ≥ threshold, 'as_expected' otherwise, 'no_forecast' without a forecast.
 
     Columns: month, n_orders, t, history_months, expected, residual_std, z, judgement.
     """
@@ -354,7 +354,7 @@ def monthly_volume_forecast(
     z = F.when(F.col("residual_std") > 0, (y - F.col("expected")) / F.col("residual_std"))
     out = out.withColumn("z", z)
     judgement = (
-        F.when(F.col("z").isNull(), F.lit("no_history"))
+        F.when(F.col("z").isNull(), F.lit("no_forecast"))
         .when(F.col("z") <= -threshold, F.lit("below_expected"))
         .when(F.col("z") >= threshold, F.lit("above_expected"))
         .otherwise(F.lit("as_expected"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import MONEY_SUM, ratio
-from orderlens.functions.text import normalize_status
+from orderlens.functions.text import fold_text, normalize_status
 
 
 def _profiled(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -144,6 +144,21 @@ def status_value_variants(orders: DataFrame) -> DataFrame:
     return counts.select("status", norm.alias("normalized"), "n_rows", (F.col("status") == norm).alias("is_exact"))
 
 
+def text_value_variants(df: DataFrame, column: str) -> DataFrame:
+    """Every spelling of a text column with its count, its folded form (case,
+    surrounding spaces and accents ignored) and the canonical spelling of that
+    form: its most frequent spelling, ties to the smallest. The window runs over
+    distinct spellings only.
+
+    Columns: <column>, folded, n_rows, canonical, is_canonical.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("folded", fold_text(column))
+    w = Window.partitionBy("folded").orderBy(F.col("n_rows").desc(), F.col(column).asc())
+    canonical = F.when(F.col("folded").isNotNull(), F.first(column).over(w))
+    out = counts.withColumn("canonical", canonical)
+    return out.select(column, "folded", "n_rows", "canonical", (F.col(column) == F.col("canonical")).alias("is_canonical"))
+
+
 def _differs(c: str) -> Column:
     # True unless the column holds one single value over the group, where null
     # is a value of its own.

@@ -102,6 +102,12 @@ def status_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.status_value_variants(order_headers(spark, data_dir))
 
 
+def category_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category spellings of the lines with their accent-, case- and
+    space-insensitive form and its canonical spelling."""
+    return profiling.text_value_variants(order_lines(spark, data_dir), "category")
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date range, record count, revenue and average ticket of raw orders."""
     return profiling.dataset_summary(order_headers(spark, data_dir))
@@ -215,6 +221,18 @@ STATUS_VALUE_VARIANTS_SQL = """
 SELECT status, lower(trim(status)) AS normalized, count(*) AS n_rows, status = lower(trim(status)) AS is_exact
 FROM order_headers GROUP BY status"""
 
+CATEGORY_VALUE_VARIANTS_SQL = """
+WITH c AS (
+  SELECT category, strip_accents(lower(trim(category))) AS folded, count(*) AS n_rows
+  FROM order_lines GROUP BY category
+),
+r AS (
+  SELECT *, first_value(category) OVER (PARTITION BY folded ORDER BY n_rows DESC, category) AS top FROM c
+)
+SELECT category, folded, n_rows, CASE WHEN folded IS NOT NULL THEN top END AS canonical,
+       category = CASE WHEN folded IS NOT NULL THEN top END AS is_canonical
+FROM r"""
+
 DATASET_SUMMARY_SQL = """
 SELECT min(order_date) AS first_date, max(order_date) AS last_date, count(*) AS n_orders,
        CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,

@@ -20,7 +20,7 @@ CASES = (
             "filter_status", "filter_month", "dedup_keep_first", "drop_null_amount", "line_subtotal",
             "row_counts", "schema_profile", "null_counts", "null_report", "null_amount_count",
             "null_key_columns", "duplicate_row_counts", "duplicate_excess", "duplicate_keys",
-            "duplicate_conflicts", "distinct_status", "status_value_variants", "dataset_summary",
+            "duplicate_conflicts", "distinct_status", "status_value_variants", "category_value_variants", "dataset_summary",
             "preview", "sorted_result",
         ],
     )

@@ -129,36 +129,54 @@ def parse_extract(files: DataFrame, kind: str) -> DataFrame:
     ``line_number``, ``line`` and ``reason``, which is null for a valid line
     and otherwise names why the line is quarantined ('no_header',
     'missing_column', 'field_count' or 'invalid_<column>').
+
+    The work is laid out in stages (split, pick by header position, clean,
+    type, judge), each a projection over the previous one, so every regular
+    expression runs once per field and the generated code stays small.
     """
     fields = FIELDS[kind]
     own = files.where(file_kind("file_name") == kind)
     rows = data_lines(own).join(headers(own), "file_name", "left")
-    parts = F.split("text", FIELD_SEPARATOR, -1)
-    rows = rows.withColumn("_parts", parts)
-    typed_cols, checks = [], []
-    for f in fields:
-        raw = F.get(F.col("_parts"), F.array_position("header", F.lit(f.source)).cast("int") - 1)
-        value = _clean_value(raw)
-        typed = _typed(value, f.kind)
-        typed_cols.append(typed.alias(f.target))
-        checks.append(F.when(value.isNotNull() & typed.isNull(), F.lit("invalid_" + f.target)))
+    keep = [F.col("file_name").alias("source_file"), "line_number", "line", "loaded_at", "header"]
     has_all = F.lit(True)
     for f in fields:
         has_all = has_all & F.array_contains("header", F.lit(f.source))
+    stage = rows.select(
+        *keep,
+        F.split("text", FIELD_SEPARATOR, -1).alias("_parts"),
+        has_all.alias("_has_all"),
+        *[F.array_position("header", F.lit(f.source)).cast("int").alias("_pos_" + f.target) for f in fields],
+    )
+    base = ["source_file", "line_number", "line", "loaded_at", "header", "_parts", "_has_all"]
+    stage = stage.select(*base, *[F.get(F.col("_parts"), F.col("_pos_" + f.target) - 1).alias("_raw_" + f.target) for f in fields])
+    stage = stage.select(*base, *[_clean_value(F.col("_raw_" + f.target)).alias("_v_" + f.target) for f in fields])
+    stage = stage.select(
+        *base,
+        *["_v_" + f.target for f in fields],
+        *[_typed(F.col("_v_" + f.target), f.kind).alias(f.target) for f in fields],
+    )
+    checks = [
+        F.when(F.col("_v_" + f.target).isNotNull() & F.col(f.target).isNull(), F.lit("invalid_" + f.target))
+        for f in fields
+    ]
     reason = (
         F.when(F.col("header").isNull(), F.lit("no_header"))
-        .when(~has_all, F.lit("missing_column"))
+        .when(~F.col("_has_all"), F.lit("missing_column"))
         .when(F.size("_parts") != F.size("header"), F.lit("field_count"))
         .otherwise(F.coalesce(*checks))
     )
-    return rows.select(
-        *typed_cols,
-        F.col("file_name").alias("source_file"),
+    out = stage.select(
+        *[f.target for f in fields],
+        "source_file",
         "line_number",
         "line",
         "loaded_at",
         reason.alias("reason"),
     )
+    # A generator boundary: a later filter on the outcome (valid or
+    # quarantined) stays above the parsing instead of being pushed into it,
+    # which would copy every typing expression into the filter condition.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def valid_rows(parsed: DataFrame, kind: str) -> DataFrame:

@@ -68,7 +68,7 @@ def approx_total_quantiles_by_month(orders: DataFrame, accuracy: int = QUANTILE_
 
 def _misra_gries(k: int):
     """Per-task Misra-Gries summary of a string column, emitted as rows
-    (value, count); a row with a null value carries the task's row count."""
+    (value, count)."""
 
     def reduce(counts: pd.Series) -> pd.Series:
         if len(counts) <= k:
@@ -79,9 +79,7 @@ def _misra_gries(k: int):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             values = batch["value"].dropna()
             if values.empty:
                 continue
@@ -89,9 +87,7 @@ def _misra_gries(k: int):
             if len(counters) > 4 * k:
                 counters = reduce(counters)
         counters = reduce(counters)
-        out = pd.DataFrame({"value": counters.index.astype(object), "n": counters.values.astype("int64")})
-        total = pd.DataFrame({"value": [None], "n": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({"value": counters.index.astype(object), "n": counters.values.astype("int64")})
 
     return summarize
 
@@ -109,10 +105,11 @@ def frequent_values(df: DataFrame, column: str, support: float = SUPPORT, counte
         _misra_gries(counters), "value string, n long"
     )
     merged = summaries.groupBy("value").agg(F.sum("n").alias("est"))
-    # The task row counts add up to N; read back as a scalar subquery.
-    n_rows = merged.where(F.col("value").isNull()).agg(F.sum("est")).scalar()
+    # N as a scalar subquery over the input's row count, which reads no column
+    # data; taking it from the summaries would run the summary pass twice.
+    n_rows = df.select(F.count(F.lit(1))).scalar()
     threshold = n_rows * F.lit(support * 0.75)
-    return merged.where(F.col("value").isNotNull() & (F.col("est") >= threshold)).select(
+    return merged.where(F.col("est") >= threshold).select(
         F.col("value").alias(column), F.col("est").cast("bigint").alias("est_lines")
     )
 

@@ -219,7 +219,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     per-partition count table (one row per partition) gives each partition its
     offset and is broadcast back.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit partition count: the row branch and the size branch each run
+    # this range shuffle, and a fixed count (which AQE does not coalesce) plus
+    # the deterministic sampling of the range bounds give both the same
+    # partitions.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = ordered.withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import days_in_month, month_start
 from orderlens.functions.money import MONEY_SUM
 from orderlens.functions.stats import zscore
+from orderlens.session import storage_root
 
 # Defaults of the volume checks.
 ANOMALY_Z = 2.0
@@ -283,8 +284,8 @@ def iterative_robust_baseline(
 
     Columns: month, n_orders, z, in_baseline.
     """
-    monthly = monthly_volume(orders).select("month", "n_orders")
-    monthly = monthly.checkpoint(eager=True)
+    storage_root(orders.sparkSession)
+    monthly = monthly_volume(orders).select("month", "n_orders").checkpoint(eager=True)
     w = _whole()
     state = monthly.withColumn(
         "in_baseline",

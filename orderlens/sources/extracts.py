@@ -343,6 +343,8 @@ class ExtractStore:
         number of files committed (0 when there was nothing new)."""
         done = self.manifest().select("file_name")
         new_names = files.select("file_name").distinct().join(done, "file_name", "left_anti")
+        if new_names.isEmpty():
+            return 0
         new_files = files.join(new_names, "file_name", "left_semi")
         batch = uuid.uuid4().hex
         parsed = {kind: parse_extract(new_files, kind).persist(StorageLevel.MEMORY_AND_DISK) for kind in FIELDS}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
 from orderlens.functions.money import MONEY_SUM, ratio
+from orderlens.functions.text import fold_text
 from orderlens.operators.cleaning import APPROVED, CANCELLED, filter_status
 from orderlens.operators.integrity import (
     corrected_orders,
@@ -29,6 +30,7 @@ from orderlens.operators.integrity import (
     order_category_totals,
     order_line_totals,
 )
+from orderlens.operators.profiling import text_value_variants
 
 PRICE_VOLUME_TOLERANCE = 0.05
 
@@ -278,3 +280,114 @@ def category_decline(orders: DataFrame, lines: DataFrame, status: str = APPROVED
     d = cells.withColumn("delta", delta).where(F.col("delta") < 0)
     rank = F.rank().over(Window.partitionBy("month").orderBy("delta")).cast("int")
     return d.select("month", "category", "delta", rank.alias("decline_rank"))
+
+
+# Defaults of the concentration report: the size of the top group, the
+# month share from which a single customer counts as hot, and the number of
+# hash buckets a month's customers are spread over before the final ranking.
+TOP_CUSTOMERS_K = 10
+HOT_CUSTOMER_SHARE = 0.05
+RANK_BUCKETS = 64
+
+
+def customer_concentration(
+    orders: DataFrame,
+    lines: DataFrame,
+    k: int = TOP_CUSTOMERS_K,
+    hot_share: float = HOT_CUSTOMER_SHARE,
+    status: str = APPROVED,
+    buckets: int = RANK_BUCKETS,
+) -> DataFrame:
+    """Per month, how much of the approved revenue its largest customers hold,
+    so that one heavy buyer is not mistaken for a market change.
+
+    Revenue is line revenue of dated approved corrected rows (identical order
+    copies count once). ``revenue`` and ``n_customers`` cover every such row;
+    the null customer adds to the revenue but is never ranked. A customer is
+    hot when it holds at least ``hot_share`` of the month's revenue. Ranking is
+    by revenue descending, ties by customer id.
+
+    Top-k per month in two stages, so no month's customers meet in one task:
+    each (month, hash bucket of the customer) keeps its best ``k``, then the at
+    most ``k × buckets`` survivors per month are ranked. The hot customers come
+    from a join with the one-row-per-month totals, which AQE broadcasts once
+    their measured size allows.
+
+    Columns: month, revenue, n_customers, top_customer_id, top_share,
+    top_k_share, n_hot, hot_share.
+    """
+    c = _approved_corrected(orders, lines, status).where(F.col("order_date").isNotNull())
+    j = c.join(order_line_totals(lines).select("order_id", "items_amount"), "order_id")
+    per = j.groupBy(month_start("order_date").alias("month"), "customer_id").agg(
+        F.coalesce(F.sum("items_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue")
+    )
+    months = per.groupBy("month").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.count("customer_id").alias("n_customers")
+    )
+    buyers = per.where(F.col("customer_id").isNotNull())
+    order = [F.col("revenue").desc(), F.col("customer_id").asc()]
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
+    local = (
+        buyers.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(Window.partitionBy("month", "_bucket").orderBy(*order)))
+        .where(F.col("_r") <= k)
+    )
+    ranked = local.withColumn("_rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
+    top = (
+        ranked.where(F.col("_rank") <= k)
+        .groupBy("month")
+        .agg(
+            F.min_by("customer_id", "_rank").alias("top_customer_id"),
+            F.min_by("revenue", "_rank").alias("_top_revenue"),
+            F.sum("revenue").alias("_top_k_revenue"),
+        )
+    )
+    totals = months.select("month", F.col("revenue").alias("_month_revenue"))
+    # The share stays decimal, so a customer exactly at the threshold counts.
+    floor = F.col("_month_revenue") * F.lit(str(hot_share)).cast("decimal(10,6)")
+    hot = (
+        buyers.join(totals, "month")
+        .where((F.col("_month_revenue") > 0) & (F.col("revenue") >= floor))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("n_hot"), F.sum("revenue").alias("_hot_revenue"))
+    )
+    out = months.join(top, "month", "left").join(hot, "month", "left")
+    return out.select(
+        "month",
+        "revenue",
+        "n_customers",
+        "top_customer_id",
+        ratio("_top_revenue", "revenue").alias("top_share"),
+        ratio("_top_k_revenue", "revenue").alias("top_k_share"),
+        F.coalesce("n_hot", F.lit(0)).alias("n_hot"),
+        ratio(F.coalesce("_hot_revenue", F.lit(0)), "revenue").alias("hot_share"),
+    )
+
+
+def category_revenue_folded(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
+    """Approved item revenue per month and folded category: spellings that
+    differ only in case, surrounding spaces or accents are one category.
+
+    The population is that of ``monthly_category_revenue`` (approved records
+    joined to their lines, repeats counted again), so each folded row is the
+    sum of the raw-spelling rows it merges. The revenue is first summed per
+    (month, spelling), then per folded form, so the second grouping runs on
+    spelling-sized rows. ``category`` is the canonical spelling of the folded
+    form over all lines (its most frequent spelling, ties to the smallest).
+
+    Columns: month, category, folded, n_spellings, revenue.
+    """
+    j = keyed(filter_status(orders, status)).join(order_category_totals(lines), "order_id")
+    per_spelling = j.groupBy(month_start("order_date").alias("month"), "category").agg(
+        F.sum("items_amount").alias("revenue")
+    )
+    folded = per_spelling.groupBy("month", fold_text("category").alias("folded")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_spellings"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    )
+    canonical = (
+        text_value_variants(lines, "category")
+        .where(F.col("is_canonical"))
+        .select("folded", F.col("canonical").alias("category"))
+    )
+    return folded.join(canonical, "folded", "left").select("month", "category", "folded", "n_spellings", "revenue")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import MONEY_SUM, ratio
 from orderlens.functions.text import fold_text, normalize_status
+from orderlens.session import new_run_folder
 
 
 def _profiled(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -215,28 +216,40 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
     The rows are range-partitioned and sorted within partitions; the id from
     ``monotonically_increasing_id`` carries the partition index in its upper
-    bits and the row's place in the partition in its lower 33 bits. A small
-    per-partition count table (one row per partition) gives each partition its
-    offset and is broadcast back.
+    bits and the row's place in the partition in its lower 33 bits. The
+    stamped rows are written once to a fresh folder under the shared root and
+    read back: the per-partition counts (one row per partition, broadcast as
+    offsets) and the rows then come from the same files. Evaluating the range
+    shuffle twice instead would sample its bounds twice, and on skewed keys
+    Spark's resampling seed differs between the two evaluations.
+
+    Rows equal in every sort key get a random last key, so a group of copies
+    holding much of the table spreads over several range partitions instead
+    of one task. Such rows must be interchangeable (copies), which the callers
+    guarantee by sorting on the full identity of a row.
     """
-    # An explicit partition count: the row branch and the size branch each run
-    # this range shuffle, and a fixed count (which AQE does not coalesce) plus
-    # the deterministic sampling of the range bounds give both the same
-    # partitions.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ordered.withColumn("_id", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright("_id", 33)).withColumn(
+    spark = df.sparkSession
+    keys = [*order, F.col("_tie")]
+    ordered = (
+        df.withColumn("_tie", F.rand(seed=17))
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .drop("_tie")
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    folder = new_run_folder(spark, "positions")
+    ordered.write.mode("errorifexists").parquet(folder)
+    stamped = spark.read.parquet(folder).withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
     )
-    sizes = ids.groupBy("_part").agg((F.max("_local") + 1).alias("_size"))
+    sizes = stamped.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
             F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     ).select("_part", "_offset")
-    out = ids.join(F.broadcast(offsets), "_part")
+    out = stamped.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop(
         "_id", "_part", "_local", "_offset"
     )

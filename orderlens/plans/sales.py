@@ -126,6 +126,18 @@ def category_decline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Cleaning as the exploration does it: first record per id, then drop no-total.
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the approved revenue share of the largest and of the hot
+    customers."""
+    return metrics.customer_concentration(*_inputs(spark, data_dir))
+
+
+def category_revenue_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved revenue per month and category, spellings that differ only in
+    case, spaces or accents merged."""
+    return metrics.category_revenue_folded(*_inputs(spark, data_dir))
+
+
 _CLEANED = """c AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) AS rn FROM order_headers
@@ -265,3 +277,53 @@ d AS (
 )
 SELECT month, category, delta, CAST(rank() OVER (PARTITION BY month ORDER BY delta) AS INTEGER) AS decline_rank
 FROM d WHERE delta < 0"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""WITH {_CORRECTED},
+r AS (
+  SELECT CAST(date_trunc('month', v.order_date) AS DATE) AS month, v.customer_id,
+         CAST(coalesce(sum(i.quantity * i.unit_price), 0) AS DECIMAL(38,2)) AS revenue
+  FROM v JOIN order_lines i ON i.order_id = v.order_id
+  WHERE v.order_date IS NOT NULL GROUP BY 1, 2
+), m AS (
+  SELECT month, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, count(customer_id) AS n_customers
+  FROM r GROUP BY month
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, customer_id) AS rk
+  FROM r WHERE customer_id IS NOT NULL
+), t AS (
+  SELECT month, max(CASE WHEN rk = 1 THEN customer_id END) AS top_customer_id,
+         max(CASE WHEN rk = 1 THEN revenue END) AS top_revenue, sum(revenue) AS top_k_revenue
+  FROM k WHERE rk <= 10 GROUP BY month
+), h AS (
+  SELECT r.month, count(*) AS n_hot, sum(r.revenue) AS hot_revenue
+  FROM r JOIN m ON r.month = m.month
+  WHERE r.customer_id IS NOT NULL AND m.revenue > 0 AND r.revenue >= m.revenue * 0.05
+  GROUP BY r.month
+)
+SELECT m.month, m.revenue, m.n_customers, t.top_customer_id,
+       CAST(t.top_revenue AS DOUBLE) / nullif(CAST(m.revenue AS DOUBLE), 0) AS top_share,
+       CAST(t.top_k_revenue AS DOUBLE) / nullif(CAST(m.revenue AS DOUBLE), 0) AS top_k_share,
+       coalesce(h.n_hot, 0) AS n_hot,
+       CAST(coalesce(h.hot_revenue, 0) AS DOUBLE) / nullif(CAST(m.revenue AS DOUBLE), 0) AS hot_share
+FROM m LEFT JOIN t ON t.month = m.month LEFT JOIN h ON h.month = m.month"""
+
+CATEGORY_REVENUE_FOLDED_SQL = """
+WITH j AS (
+  SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month, i.category,
+         sum(i.quantity * i.unit_price) AS revenue
+  FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
+  WHERE p.status = 'aprovado' GROUP BY 1, 2
+), f AS (
+  SELECT month, strip_accents(lower(trim(category))) AS folded, CAST(count(*) AS INTEGER) AS n_spellings,
+         CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+  FROM j GROUP BY 1, 2
+), c AS (
+  SELECT category, strip_accents(lower(trim(category))) AS folded, count(*) AS n
+  FROM order_lines GROUP BY category
+), canon AS (
+  SELECT folded, category FROM (
+    SELECT *, row_number() OVER (PARTITION BY folded ORDER BY n DESC, category) AS rk FROM c
+  ) WHERE rk = 1 AND folded IS NOT NULL
+)
+SELECT f.month, canon.category, f.folded, f.n_spellings, f.revenue
+FROM f LEFT JOIN canon ON canon.folded = f.folded"""

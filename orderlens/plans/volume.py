@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import loads
 from orderlens.operators import timeseries as ts
 from orderlens.sources.tables import order_headers
 
@@ -68,6 +69,18 @@ def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.monthly_volume_forecast(order_headers(spark, data_dir))
 
 
+def late_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load date, the records dated more than a week before it, by order
+    month, and their share of the load."""
+    return loads.late_load_batches(order_headers(spark, data_dir))
+
+
+def redated_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume and z-scores with a partial month's late-batch orders
+    moved back from the following month."""
+    return loads.redated_order_recovery(order_headers(spark, data_dir))
+
+
 # The monthly series every volume check starts from: dated records, non-null
 # order ids per month, distinct order days per month.
 _MONTHS_SQL = """
@@ -134,3 +147,51 @@ p AS (SELECT order_date, lag(order_date) OVER (ORDER BY order_date) AS prev FROM
 SELECT CAST(prev + 1 AS DATE) AS gap_start, CAST(order_date - 1 AS DATE) AS gap_end,
        CAST(order_date - prev - 1 AS INTEGER) AS days
 FROM p WHERE order_date - prev > 1"""
+
+LATE_LOAD_BATCHES_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date,
+         CASE WHEN CAST(timezone('UTC', loaded_at) AS DATE) - order_date > 7
+              THEN CAST(date_trunc('month', order_date) AS DATE) END AS order_month
+  FROM order_headers
+), g AS (
+  SELECT load_date, order_month, count(*) AS n,
+         sum(count(*)) OVER (PARTITION BY load_date) AS n_load
+  FROM d GROUP BY load_date, order_month
+)
+SELECT load_date, order_month, n AS n_late, CAST(n_load AS BIGINT) AS n_load,
+       CAST(n AS DOUBLE) / n_load AS late_share
+FROM g WHERE order_month IS NOT NULL"""
+
+REDATED_ORDER_RECOVERY_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         count(order_id) AS n_orders,
+         count(CASE WHEN CAST(timezone('UTC', loaded_at) AS DATE) - order_date > 7 THEN order_id END) AS n_late,
+         count(DISTINCT order_date) AS active_days
+  FROM order_headers WHERE order_date IS NOT NULL GROUP BY 1
+), b AS (
+  SELECT avg(n_orders) AS mean, stddev_samp(n_orders) AS std
+  FROM m WHERE month > (SELECT min(month) FROM m) AND month < (SELECT max(month) FROM m)
+), s AS (
+  SELECT m.*, CASE WHEN b.std > 0 THEN (m.n_orders - b.mean) / b.std ELSE 0.0 END AS z,
+         m.active_days / day(last_day(m.month)) * 100.0 AS coverage_pct
+  FROM m CROSS JOIN b
+), moves AS (
+  SELECT n.month AS from_month, p.month AS to_month, n.n_late AS n
+  FROM s p JOIN s n ON n.month = p.month + INTERVAL 1 MONTH
+  WHERE abs(p.z) >= 2 AND p.coverage_pct < 50
+), a AS (
+  SELECT s.month, s.n_orders, s.z,
+         coalesce((SELECT sum(n) FROM moves WHERE to_month = s.month), 0)
+           - coalesce((SELECT sum(n) FROM moves WHERE from_month = s.month), 0) AS n_moved
+  FROM s
+), a2 AS (SELECT *, n_orders + n_moved AS adjusted_orders FROM a
+), b2 AS (
+  SELECT avg(adjusted_orders) AS mean, stddev_samp(adjusted_orders) AS std
+  FROM a2 WHERE month > (SELECT min(month) FROM a2) AND month < (SELECT max(month) FROM a2)
+)
+SELECT month, CAST(n_orders AS BIGINT) AS n_orders, CAST(n_moved AS BIGINT) AS n_moved,
+       CAST(adjusted_orders AS BIGINT) AS adjusted_orders, z,
+       CASE WHEN b2.std > 0 THEN (adjusted_orders - b2.mean) / b2.std ELSE 0.0 END AS adjusted_z
+FROM a2 CROSS JOIN b2"""

@@ -307,11 +307,13 @@ def customer_concentration(
     hot when it holds at least ``hot_share`` of the month's revenue. Ranking is
     by revenue descending, ties by customer id.
 
-    Top-k per month in two stages, so no month's customers meet in one task:
-    each (month, hash bucket of the customer) keeps its best ``k``, then the at
-    most ``k × buckets`` survivors per month are ranked. The hot customers come
-    from a join with the one-row-per-month totals, which AQE broadcasts once
-    their measured size allows.
+    Plan: revenue per (month, customer); the one-row-per-month totals are
+    joined back (AQE broadcasts them once their measured size allows), which
+    marks the hot customers exactly. A ranking window per (month, hash bucket
+    of the customer) keeps each bucket's best ``k``, so no month's customers
+    meet in one task, and one aggregate per month then counts the hot
+    customers and collects the at most ``k × buckets`` survivors, from which
+    the month's top ``k`` are read.
 
     Columns: month, revenue, n_customers, top_customer_id, top_share,
     top_k_share, n_hot, hot_share.
@@ -321,46 +323,43 @@ def customer_concentration(
     per = j.groupBy(month_start("order_date").alias("month"), "customer_id").agg(
         F.coalesce(F.sum("items_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue")
     )
-    months = per.groupBy("month").agg(
-        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.count("customer_id").alias("n_customers")
+    totals = per.groupBy("month").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("_month_revenue"), F.count("customer_id").alias("_n_customers")
     )
-    buyers = per.where(F.col("customer_id").isNotNull())
+    # The share stays decimal, so a customer exactly at the threshold counts.
+    floor = F.col("_month_revenue") * F.lit(str(hot_share)).cast("decimal(10,6)")
+    buyer = F.col("customer_id").isNotNull()
+    hot = buyer & (F.col("_month_revenue") > 0) & (F.col("revenue") >= floor)
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    local = (
-        buyers.withColumn("_bucket", bucket)
-        .withColumn("_r", F.row_number().over(Window.partitionBy("month", "_bucket").orderBy(*order)))
-        .where(F.col("_r") <= k)
+    rank = F.row_number().over(Window.partitionBy("month", "_bucket").orderBy(*order))
+    ranked = (
+        per.join(totals, "month")
+        .withColumn("_hot", hot)
+        .withColumn("_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
+        .withColumn("_rank", rank)
     )
-    ranked = local.withColumn("_rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
-    top = (
-        ranked.where(F.col("_rank") <= k)
-        .groupBy("month")
-        .agg(
-            F.min_by("customer_id", "_rank").alias("top_customer_id"),
-            F.min_by("revenue", "_rank").alias("_top_revenue"),
-            F.sum("revenue").alias("_top_k_revenue"),
-        )
+    # Sorting (-revenue, customer_id) ascending is revenue descending, ties by id.
+    survivor = F.when(buyer & (F.col("_rank") <= k), F.struct((-F.col("revenue")).alias("neg"), "customer_id", "revenue"))
+    months = ranked.groupBy("month").agg(
+        F.first("_month_revenue").alias("revenue"),
+        F.first("_n_customers").alias("n_customers"),
+        F.count_if("_hot").alias("n_hot"),
+        F.coalesce(F.sum(F.when(F.col("_hot"), F.col("revenue"))), F.lit(0)).alias("_hot_revenue"),
+        F.slice(F.sort_array(F.collect_list(survivor)), 1, k).alias("_top"),
     )
-    totals = months.select("month", F.col("revenue").alias("_month_revenue"))
-    # The share stays decimal, so a customer exactly at the threshold counts.
-    floor = F.col("_month_revenue") * F.lit(str(hot_share)).cast("decimal(10,6)")
-    hot = (
-        buyers.join(totals, "month")
-        .where((F.col("_month_revenue") > 0) & (F.col("revenue") >= floor))
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("n_hot"), F.sum("revenue").alias("_hot_revenue"))
+    top_k_revenue = F.aggregate(
+        "_top", F.lit(0).cast(MONEY_SUM), lambda acc, x: (acc + x["revenue"]).cast(MONEY_SUM)
     )
-    out = months.join(top, "month", "left").join(hot, "month", "left")
-    return out.select(
+    first = F.get(F.col("_top"), 0)
+    return months.select(
         "month",
         "revenue",
         "n_customers",
-        "top_customer_id",
-        ratio("_top_revenue", "revenue").alias("top_share"),
-        ratio("_top_k_revenue", "revenue").alias("top_k_share"),
-        F.coalesce("n_hot", F.lit(0)).alias("n_hot"),
-        ratio(F.coalesce("_hot_revenue", F.lit(0)), "revenue").alias("hot_share"),
+        first["customer_id"].alias("top_customer_id"),
+        ratio(first["revenue"], "revenue").alias("top_share"),
+        ratio(F.when(F.size("_top") > 0, top_k_revenue), "revenue").alias("top_k_share"),
+        "n_hot",
+        ratio("_hot_revenue", "revenue").alias("hot_share"),
     )
 
 

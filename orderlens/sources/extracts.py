@@ -108,6 +108,15 @@ def _typed(value: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
+def split_fields(text: str | Column) -> Column:
+    """The comma-separated fields of a line, quotes still in place. A line
+    without a double quote splits on every comma, which gives the same fields
+    as the quote-aware pattern without its look-ahead over the rest of the
+    line at each comma."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.contains('"'), F.split(c, FIELD_SEPARATOR, -1)).otherwise(F.split(c, ",", -1))
+
+
 def headers(files: DataFrame) -> DataFrame:
     """Each file's header names (line 1, without byte-order mark or carriage
     return). Columns: file_name, header."""
@@ -143,7 +152,7 @@ def parse_extract(files: DataFrame, kind: str) -> DataFrame:
         has_all = has_all & F.array_contains("header", F.lit(f.source))
     stage = rows.select(
         *keep,
-        F.split("text", FIELD_SEPARATOR, -1).alias("_parts"),
+        split_fields("text").alias("_parts"),
         has_all.alias("_has_all"),
         *[F.array_position("header", F.lit(f.source)).cast("int").alias("_pos_" + f.target) for f in fields],
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
 from orderlens.functions.money import MONEY_SUM, ratio
-from orderlens.functions.text import fold_text
+from orderlens.functions.text import fold_text, normalize_status
 from orderlens.operators.cleaning import APPROVED, CANCELLED, filter_status
 from orderlens.operators.integrity import (
     corrected_orders,
@@ -390,3 +390,29 @@ def category_revenue_folded(orders: DataFrame, lines: DataFrame, status: str = A
         .select("folded", F.col("canonical").alias("category"))
     )
     return folded.join(canonical, "folded", "left").select("month", "category", "folded", "n_spellings", "revenue")
+
+
+def approved_revenue_status_gap(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
+    """Per month, approved item revenue with the status compared exactly and
+    with case and surrounding spaces ignored, and the revenue the exact
+    comparison leaves out.
+
+    Same population as ``monthly_revenue`` (records joined to their per-order
+    line totals, repeats counted again), read in one join: the records whose
+    normalized status matches, each flagged by whether it also matches exactly.
+
+    Columns: month, n_exact, n_folded, revenue_exact, revenue_folded, gap.
+    """
+    folded = keyed(orders).where(normalize_status("status") == F.lit(status))
+    j = folded.withColumn("_exact", F.col("status") == F.lit(status)).join(
+        order_line_totals(lines).select("order_id", "items_amount"), "order_id"
+    )
+    exact_amount = F.when(F.col("_exact"), F.col("items_amount"))
+    m = j.groupBy(month_start("order_date").alias("month")).agg(
+        F.count_if("_exact").alias("n_exact"),
+        F.count(F.lit(1)).alias("n_folded"),
+        F.sum(exact_amount).cast(MONEY_SUM).alias("revenue_exact"),
+        F.sum("items_amount").cast(MONEY_SUM).alias("revenue_folded"),
+    )
+    gap = (F.coalesce("revenue_folded", F.lit(0)) - F.coalesce("revenue_exact", F.lit(0))).cast(MONEY_SUM)
+    return m.select("month", "n_exact", "n_folded", "revenue_exact", "revenue_folded", gap.alias("gap"))

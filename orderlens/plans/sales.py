@@ -138,6 +138,12 @@ def category_revenue_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.category_revenue_folded(*_inputs(spark, data_dir))
 
 
+def approved_revenue_status_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, approved revenue by exact and by case- and space-insensitive
+    status, and the gap."""
+    return metrics.approved_revenue_status_gap(*_inputs(spark, data_dir))
+
+
 _CLEANED = """c AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) AS rn FROM order_headers
@@ -327,3 +333,20 @@ WITH j AS (
 )
 SELECT f.month, canon.category, f.folded, f.n_spellings, f.revenue
 FROM f LEFT JOIN canon ON canon.folded = f.folded"""
+
+APPROVED_REVENUE_STATUS_GAP_SQL = """
+WITH t AS (
+  SELECT order_id, sum(quantity * unit_price) AS amount FROM order_lines GROUP BY order_id
+), j AS (
+  SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month, p.status = 'aprovado' AS exact, t.amount
+  FROM order_headers p JOIN t ON t.order_id = p.order_id
+  WHERE lower(trim(p.status)) = 'aprovado'
+), r AS (
+  SELECT month, count(*) FILTER (WHERE exact) AS n_exact, count(*) AS n_folded,
+         CAST(sum(CASE WHEN exact THEN amount END) AS DECIMAL(38,2)) AS revenue_exact,
+         CAST(sum(amount) AS DECIMAL(38,2)) AS revenue_folded
+  FROM j GROUP BY month
+)
+SELECT month, n_exact, n_folded, revenue_exact, revenue_folded,
+       CAST(coalesce(revenue_folded, 0) - coalesce(revenue_exact, 0) AS DECIMAL(38,2)) AS gap
+FROM r"""

@@ -1,6 +1,6 @@
-"""Late-load batches, re-dated order recovery, customer concentration and
-folded category revenue: against their SQL statements, plus hand-built rows
-for the boundaries."""
+"""Late-load batches, re-dated order recovery, customer concentration, folded
+category revenue and the approved-revenue status gap: against their SQL
+statements, plus hand-built rows for the boundaries."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 
 from orderlens.operators import loads, metrics
 from orderlens.plans import sales, volume
-from orderlens.sources.tables import ORDER_HEADERS_SCHEMA, order_headers, order_lines
+from orderlens.sources.tables import ORDER_HEADERS_SCHEMA, ORDER_LINES_SCHEMA, order_headers, order_lines
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (volume.redated_order_recovery, volume.REDATED_ORDER_RECOVERY_SQL),
     (sales.customer_concentration, sales.CUSTOMER_CONCENTRATION_SQL),
     (sales.category_revenue_folded, sales.CATEGORY_REVENUE_FOLDED_SQL),
+    (sales.approved_revenue_status_gap, sales.APPROVED_REVENUE_STATUS_GAP_SQL),
 ]
 
 
@@ -80,3 +81,18 @@ def test_recovery_moves_late_records_back(spark):
     assert got[7]["adjusted_orders"] == 30 and got[8]["adjusted_orders"] == 30
     assert all(got[m]["n_moved"] == 0 for m in got if m not in (7, 8))
     assert got[7]["z"] < -2 and abs(got[7]["adjusted_z"]) < 1e-9
+
+
+def test_status_gap_folds_case_and_spaces_only(spark):
+    day = dt.date(2025, 5, 4)
+    load = dt.datetime(2025, 5, 5, 1)
+    statuses = ["aprovado", " Aprovado ", "APROVADO", "aprovada", None, "aprovado"]
+    orders = spark.createDataFrame(
+        [(i + 1, 7, day, Decimal("1.00"), st, load, i + 1) for i, st in enumerate(statuses)], ORDER_HEADERS_SCHEMA
+    )
+    # Order 6 has no line, so it never joins; every other order has one line of 2 × 5.00.
+    line_rows = [(100 + i, i, "p", "c", 2, Decimal("5.00"), load, 100 + i) for i in range(1, 6)]
+    lines = spark.createDataFrame(line_rows, ORDER_LINES_SCHEMA)
+    row = metrics.approved_revenue_status_gap(orders, lines).collect()[0]
+    assert (row["n_exact"], row["n_folded"]) == (1, 3)
+    assert (row["revenue_exact"], row["revenue_folded"], row["gap"]) == (Decimal("10.00"), Decimal("30.00"), Decimal("20.00"))

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import MONEY_SUM, line_amount
+from orderlens.functions.dates import month_start
+from orderlens.functions.money import MONEY_SUM, line_amount, ratio
 
 RECONCILE_TOLERANCE = 0.05
 GROUPED_TOLERANCE = 1.0
@@ -140,6 +141,32 @@ def reconcile_rows(orders: DataFrame, lines: DataFrame, tol: float = RECONCILE_T
     return joined.withColumn("abs_diff", diff).where(F.col("abs_diff") > tolerance)
 
 
+def monthly_mismatch_rate(orders: DataFrame, lines: DataFrame, tol: float = RECONCILE_TOLERANCE) -> DataFrame:
+    """Per order month, how many records the row-level reconciliation can
+    judge (a stored total and at least one line), how many of them disagree
+    with their lines by more than ``tol``, their share and the summed absolute
+    difference, so a drift that starts in one month stands out. Undated
+    records form the null month.
+
+    Lines are summed per order id before the join, as in ``reconcile_rows``,
+    so the join emits one row per order record.
+    Columns: month, n_checked, n_mismatch, mismatch_rate, mismatch_amount.
+    """
+    totals = order_line_totals(lines).select(
+        "order_id", F.coalesce("items_amount", F.lit(0)).cast(MONEY_SUM).alias("items_amount")
+    )
+    checked = keyed(orders).where(F.col("total_amount").isNotNull()).select("order_id", "order_date", "total_amount")
+    j = checked.join(totals, "order_id")
+    diff = F.abs(F.col("total_amount") - F.col("items_amount")).cast(MONEY_SUM)
+    bad = diff > F.lit(tol).cast("decimal(18,2)")
+    return j.groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_checked"),
+        F.count_if(bad).alias("n_mismatch"),
+        ratio(F.count_if(bad), F.count(F.lit(1))).alias("mismatch_rate"),
+        F.coalesce(F.sum(F.when(bad, diff)), F.lit(0)).cast(MONEY_SUM).alias("mismatch_amount"),
+    )
+
+
 def mismatch_sample(orders: DataFrame, lines: DataFrame, n: int = 10, tol: float = RECONCILE_TOLERANCE) -> DataFrame:
     """The first ``n`` mismatched records in load order (not the largest)."""
     return reconcile_rows(orders, lines, tol).orderBy("ingest_seq").limit(n)

@@ -48,6 +48,12 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_rows(*_inputs(spark, data_dir))
 
 
+def monthly_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, records whose stored total disagrees with their lines, and
+    their share of the records that can be checked."""
+    return integrity.monthly_mismatch_rate(*_inputs(spark, data_dir))
+
+
 def mismatch_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten mismatched records in load order."""
     return integrity.mismatch_sample(*_inputs(spark, data_dir))
@@ -126,3 +132,14 @@ SELECT p.order_id, p.customer_id, p.order_date, p.status,
        CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS real_revenue
 FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
 GROUP BY p.order_id, p.customer_id, p.order_date, p.status"""
+
+MONTHLY_MISMATCH_RATE_SQL = f"""WITH {_ITEM_SUMS}
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS n_checked,
+       count(*) FILTER (WHERE abs(o.total_amount - s.items_amount) > 0.05) AS n_mismatch,
+       CAST(count(*) FILTER (WHERE abs(o.total_amount - s.items_amount) > 0.05) AS DOUBLE) / count(*)
+         AS mismatch_rate,
+       CAST(coalesce(sum(abs(o.total_amount - s.items_amount))
+                     FILTER (WHERE abs(o.total_amount - s.items_amount) > 0.05), 0) AS DECIMAL(38,2))
+         AS mismatch_amount
+FROM order_headers o JOIN s ON s.order_id = o.order_id
+WHERE o.total_amount IS NOT NULL GROUP BY 1"""

@@ -1,6 +1,6 @@
 """Late-load batches, re-dated order recovery, customer concentration, folded
-category revenue and the approved-revenue status gap: against their SQL
-statements, plus hand-built rows for the boundaries."""
+category revenue, the approved-revenue status gap and the monthly mismatch
+rate: against their SQL statements, plus hand-built rows for the boundaries."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from decimal import Decimal
 
 import pytest
 
+from orderlens.operators import integrity as integrity_ops
 from orderlens.operators import loads, metrics
-from orderlens.plans import sales, volume
+from orderlens.plans import integrity, sales, volume
 from orderlens.sources.tables import ORDER_HEADERS_SCHEMA, ORDER_LINES_SCHEMA, order_headers, order_lines
 from tests.compare import assert_same_rows
 
@@ -20,6 +21,7 @@ CASES = [
     (sales.customer_concentration, sales.CUSTOMER_CONCENTRATION_SQL),
     (sales.category_revenue_folded, sales.CATEGORY_REVENUE_FOLDED_SQL),
     (sales.approved_revenue_status_gap, sales.APPROVED_REVENUE_STATUS_GAP_SQL),
+    (integrity.monthly_mismatch_rate, integrity.MONTHLY_MISMATCH_RATE_SQL),
 ]
 
 
@@ -96,3 +98,21 @@ def test_status_gap_folds_case_and_spaces_only(spark):
     row = metrics.approved_revenue_status_gap(orders, lines).collect()[0]
     assert (row["n_exact"], row["n_folded"]) == (1, 3)
     assert (row["revenue_exact"], row["revenue_folded"], row["gap"]) == (Decimal("10.00"), Decimal("30.00"), Decimal("20.00"))
+
+
+def test_mismatch_rate_boundaries(spark):
+    day = dt.date(2025, 6, 2)
+    load = dt.datetime(2025, 6, 3, 1)
+    totals = [Decimal("10.05"), Decimal("10.06"), None, Decimal("9.00"), Decimal("10.00")]
+    orders = spark.createDataFrame(
+        [(i + 1, 7, day, t, "aprovado", load, i + 1) for i, t in enumerate(totals)], ORDER_HEADERS_SCHEMA
+    )
+    # Orders 1-3 have lines summing to 10.00; order 4 has none; order 5 has a
+    # line without a price, so its lines sum to 0.
+    line_rows = [(100 + i, i, "p", "c", 2, Decimal("5.00"), load, 100 + i) for i in (1, 2, 3)]
+    line_rows.append((105, 5, "p", "c", 1, None, load, 105))
+    lines = spark.createDataFrame(line_rows, ORDER_LINES_SCHEMA)
+    row = integrity_ops.monthly_mismatch_rate(orders, lines).collect()[0]
+    assert (row["n_checked"], row["n_mismatch"]) == (3, 2)
+    assert row["mismatch_amount"] == Decimal("10.06")
+    assert row["mismatch_rate"] == pytest.approx(2 / 3)

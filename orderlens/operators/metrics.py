@@ -416,3 +416,36 @@ def approved_revenue_status_gap(orders: DataFrame, lines: DataFrame, status: str
     )
     gap = (F.coalesce("revenue_folded", F.lit(0)) - F.coalesce("revenue_exact", F.lit(0))).cast(MONEY_SUM)
     return m.select("month", "n_exact", "n_folded", "revenue_exact", "revenue_folded", gap.alias("gap"))
+
+
+def duplicate_revenue_inflation(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
+    """Per month of dated records, how much approved item revenue repeated
+    order records add when lines are joined before grouping.
+
+    ``revenue_joined`` is the join-then-group figure of ``monthly_revenue``
+    (a record stored twice counts its lines twice); ``revenue_distinct``
+    counts identical copies once, through the corrected rows joined back to
+    their lines. Both sum per-order line totals, so each join emits one row
+    per record; the two month tables are joined at the end.
+
+    Columns: month, revenue_joined, revenue_distinct, inflation, inflation_share.
+    """
+    totals = order_line_totals(lines).select("order_id", "items_amount")
+    dated = F.col("order_date").isNotNull()
+    joined = keyed(filter_status(orders, status)).where(dated).join(totals, "order_id")
+    distinct = _approved_corrected(orders, lines, status).where(dated).join(totals, "order_id")
+    month = month_start("order_date").alias("month")
+    a = joined.groupBy(month).agg(F.sum("items_amount").cast(MONEY_SUM).alias("revenue_joined"))
+    b = distinct.groupBy(month).agg(F.sum("items_amount").cast(MONEY_SUM).alias("revenue_distinct"))
+    inflation = (F.coalesce("revenue_joined", F.lit(0)) - F.coalesce("revenue_distinct", F.lit(0))).cast(MONEY_SUM)
+    return (
+        a.join(b, "month", "full_outer")
+        .withColumn("inflation", inflation)
+        .select(
+            "month",
+            "revenue_joined",
+            "revenue_distinct",
+            "inflation",
+            ratio("inflation", "revenue_joined").alias("inflation_share"),
+        )
+    )

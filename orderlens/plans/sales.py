@@ -144,6 +144,12 @@ def approved_revenue_status_gap(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.approved_revenue_status_gap(*_inputs(spark, data_dir))
 
 
+def duplicate_revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the approved revenue that repeated order records add to the
+    join-then-group figure."""
+    return metrics.duplicate_revenue_inflation(*_inputs(spark, data_dir))
+
+
 _CLEANED = """c AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) AS rn FROM order_headers
@@ -350,3 +356,19 @@ WITH t AS (
 SELECT month, n_exact, n_folded, revenue_exact, revenue_folded,
        CAST(coalesce(revenue_folded, 0) - coalesce(revenue_exact, 0) AS DECIMAL(38,2)) AS gap
 FROM r"""
+
+DUPLICATE_REVENUE_INFLATION_SQL = f"""WITH {_CORRECTED},
+a AS (
+  SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month, sum(i.quantity * i.unit_price) AS r
+  FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
+  WHERE p.status = 'aprovado' AND p.order_date IS NOT NULL GROUP BY 1
+), b AS (
+  SELECT CAST(date_trunc('month', v.order_date) AS DATE) AS month, sum(i.quantity * i.unit_price) AS r
+  FROM v JOIN order_lines i ON i.order_id = v.order_id
+  WHERE v.order_date IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(a.month, b.month) AS month, CAST(a.r AS DECIMAL(38,2)) AS revenue_joined,
+       CAST(b.r AS DECIMAL(38,2)) AS revenue_distinct,
+       CAST(coalesce(a.r, 0) - coalesce(b.r, 0) AS DECIMAL(38,2)) AS inflation,
+       CAST(coalesce(a.r, 0) - coalesce(b.r, 0) AS DOUBLE) / nullif(CAST(a.r AS DOUBLE), 0) AS inflation_share
+FROM a FULL JOIN b ON a.month = b.month"""

@@ -1,6 +1,7 @@
 """Late-load batches, re-dated order recovery, customer concentration, folded
-category revenue, the approved-revenue status gap and the monthly mismatch
-rate: against their SQL statements, plus hand-built rows for the boundaries."""
+category revenue, the approved-revenue status gap, the monthly mismatch rate
+and the duplicate revenue inflation: against their SQL statements, plus
+hand-built rows for the boundaries."""
 
 from __future__ import annotations
 
@@ -22,6 +23,7 @@ CASES = [
     (sales.category_revenue_folded, sales.CATEGORY_REVENUE_FOLDED_SQL),
     (sales.approved_revenue_status_gap, sales.APPROVED_REVENUE_STATUS_GAP_SQL),
     (integrity.monthly_mismatch_rate, integrity.MONTHLY_MISMATCH_RATE_SQL),
+    (sales.duplicate_revenue_inflation, sales.DUPLICATE_REVENUE_INFLATION_SQL),
 ]
 
 
@@ -116,3 +118,21 @@ def test_mismatch_rate_boundaries(spark):
     assert (row["n_checked"], row["n_mismatch"]) == (3, 2)
     assert row["mismatch_amount"] == Decimal("10.06")
     assert row["mismatch_rate"] == pytest.approx(2 / 3)
+
+
+def test_inflation_counts_identical_copies_once(spark):
+    day = dt.date(2025, 3, 9)
+    load = dt.datetime(2025, 3, 10, 1)
+    rows = [
+        (1, 7, day, Decimal("10.00"), "aprovado", load, 1),
+        (1, 7, day, Decimal("10.00"), "aprovado", load, 2),  # identical copy of order 1
+        (2, 7, day, Decimal("4.00"), "aprovado", load, 3),
+        (2, 8, day, Decimal("4.00"), "aprovado", load, 4),  # copy of order 2 with another customer
+    ]
+    orders = spark.createDataFrame(rows, ORDER_HEADERS_SCHEMA)
+    line_rows = [(11, 1, "p", "c", 2, Decimal("5.00"), load, 11), (12, 2, "p", "c", 1, Decimal("4.00"), load, 12)]
+    lines = spark.createDataFrame(line_rows, ORDER_LINES_SCHEMA)
+    row = metrics.duplicate_revenue_inflation(orders, lines).collect()[0]
+    assert (row["revenue_joined"], row["revenue_distinct"]) == (Decimal("28.00"), Decimal("18.00"))
+    assert row["inflation"] == Decimal("10.00")
+    assert row["inflation_share"] == pytest.approx(10 / 28)

@@ -145,3 +145,20 @@ def redated_order_recovery(
     return ts.with_baseline(s, "adjusted_orders").select(
         "month", "n_orders", "n_moved", "adjusted_orders", F.col("_z0").alias("z"), F.col("z").alias("adjusted_z")
     )
+
+
+def missing_load_days(orders: DataFrame) -> DataFrame:
+    """Calendar days between the first and the last load date on which no
+    record was loaded at all.
+
+    The counterpart of ``timeseries.missing_days`` on the load side: a day
+    without orders but with a load means the extract ran and carried nothing
+    for that day; a day without any load means the extract did not run. The
+    calendar is generated from the load-date range and anti-joined with the
+    distinct load dates; both sides are calendar-sized. Column: day.
+    """
+    days = orders.select(utc_date("loaded_at").alias("load_date")).distinct()
+    calendar = days.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("day")
+    )
+    return calendar.join(days, calendar["day"] == days["load_date"], "left_anti")

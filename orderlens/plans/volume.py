@@ -81,6 +81,11 @@ def redated_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.redated_order_recovery(order_headers(spark, data_dir))
 
 
+def missing_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside the load-date range on which nothing was loaded."""
+    return loads.missing_load_days(order_headers(spark, data_dir))
+
+
 # The monthly series every volume check starts from: dated records, non-null
 # order ids per month, distinct order days per month.
 _MONTHS_SQL = """
@@ -195,3 +200,11 @@ SELECT month, CAST(n_orders AS BIGINT) AS n_orders, CAST(n_moved AS BIGINT) AS n
        CAST(adjusted_orders AS BIGINT) AS adjusted_orders, z,
        CASE WHEN b2.std > 0 THEN (adjusted_orders - b2.mean) / b2.std ELSE 0.0 END AS adjusted_z
 FROM a2 CROSS JOIN b2"""
+
+MISSING_LOAD_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date FROM order_headers),
+cal AS (
+  SELECT CAST(unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM d HAVING count(*) > 0
+)
+SELECT day FROM cal WHERE day NOT IN (SELECT load_date FROM d)"""

@@ -1,7 +1,7 @@
 """Late-load batches, re-dated order recovery, customer concentration, folded
-category revenue, the approved-revenue status gap, the monthly mismatch rate
-and the duplicate revenue inflation: against their SQL statements, plus
-hand-built rows for the boundaries."""
+category revenue, the approved-revenue status gap, the monthly mismatch rate,
+the duplicate revenue inflation and missing load days: against their SQL
+statements, plus hand-built rows for the boundaries."""
 
 from __future__ import annotations
 
@@ -24,6 +24,7 @@ CASES = [
     (sales.approved_revenue_status_gap, sales.APPROVED_REVENUE_STATUS_GAP_SQL),
     (integrity.monthly_mismatch_rate, integrity.MONTHLY_MISMATCH_RATE_SQL),
     (sales.duplicate_revenue_inflation, sales.DUPLICATE_REVENUE_INFLATION_SQL),
+    (volume.missing_load_days, volume.MISSING_LOAD_DAYS_SQL),
 ]
 
 
@@ -136,3 +137,18 @@ def test_inflation_counts_identical_copies_once(spark):
     assert (row["revenue_joined"], row["revenue_distinct"]) == (Decimal("28.00"), Decimal("18.00"))
     assert row["inflation"] == Decimal("10.00")
     assert row["inflation_share"] == pytest.approx(10 / 28)
+
+
+def test_missing_load_days_use_utc_load_dates(spark):
+    day = dt.date(2025, 4, 1)
+    loads_at = [
+        dt.datetime(2025, 4, 1, 23, 59),
+        dt.datetime(2025, 4, 2, 0, 1),
+        dt.datetime(2025, 4, 5, 12, 0),
+        dt.datetime(2025, 4, 5, 13, 0),  # a second record on the same load day
+    ]
+    orders = spark.createDataFrame(
+        [(i + 1, 7, day, Decimal("1.00"), "aprovado", t, i + 1) for i, t in enumerate(loads_at)], ORDER_HEADERS_SCHEMA
+    )
+    got = sorted(r["day"] for r in loads.missing_load_days(orders).collect())
+    assert got == [dt.date(2025, 4, 3), dt.date(2025, 4, 4)]

@@ -162,3 +162,31 @@ def missing_load_days(orders: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("day")
     )
     return calendar.join(days, calendar["day"] == days["load_date"], "left_anti")
+
+
+def month_end_cutoff(orders: DataFrame, grace_days: int = ON_TIME_DAYS) -> DataFrame:
+    """Per order month, the records a month-end report would miss: those
+    loaded after the month's last day plus ``grace_days`` (by default the
+    nightly extract of the last day still counts), with their share of the
+    month's records and their stored revenue.
+
+    One grouping on order month over dated records. Columns: month, n_rows,
+    n_after_cutoff, after_cutoff_share, revenue_after_cutoff.
+    """
+    d = with_lag(orders.where(F.col("order_date").isNotNull()))
+    cutoff = F.date_add(F.last_day("order_date"), grace_days)
+    after = F.col("load_date") > cutoff
+    agg = d.groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(after).alias("n_after_cutoff"),
+        F.coalesce(F.sum(F.when(after, F.col("total_amount"))), F.lit(0)).cast("decimal(38,2)").alias(
+            "revenue_after_cutoff"
+        ),
+    )
+    return agg.select(
+        "month",
+        "n_rows",
+        "n_after_cutoff",
+        ratio("n_after_cutoff", "n_rows").alias("after_cutoff_share"),
+        "revenue_after_cutoff",
+    )

@@ -86,6 +86,12 @@ def missing_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.missing_load_days(order_headers(spark, data_dir))
 
 
+def month_end_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the records and revenue loaded after the month's reporting
+    cutoff."""
+    return loads.month_end_cutoff(order_headers(spark, data_dir))
+
+
 # The monthly series every volume check starts from: dated records, non-null
 # order ids per month, distinct order days per month.
 _MONTHS_SQL = """
@@ -208,3 +214,14 @@ cal AS (
   FROM d HAVING count(*) > 0
 )
 SELECT day FROM cal WHERE day NOT IN (SELECT load_date FROM d)"""
+
+MONTH_END_CUTOFF_SQL = """
+WITH d AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, total_amount,
+         CAST(timezone('UTC', loaded_at) AS DATE) > last_day(order_date) + 1 AS after
+  FROM order_headers WHERE order_date IS NOT NULL
+)
+SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE after) AS n_after_cutoff,
+       CAST(count(*) FILTER (WHERE after) AS DOUBLE) / count(*) AS after_cutoff_share,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE after), 0) AS DECIMAL(38,2)) AS revenue_after_cutoff
+FROM d GROUP BY month"""

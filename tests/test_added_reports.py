@@ -1,7 +1,7 @@
 """Late-load batches, re-dated order recovery, customer concentration, folded
 category revenue, the approved-revenue status gap, the monthly mismatch rate,
-the duplicate revenue inflation and missing load days: against their SQL
-statements, plus hand-built rows for the boundaries."""
+the duplicate revenue inflation, missing load days and the month-end cutoff:
+against their SQL statements, plus hand-built rows for the boundaries."""
 
 from __future__ import annotations
 
@@ -25,6 +25,7 @@ CASES = [
     (integrity.monthly_mismatch_rate, integrity.MONTHLY_MISMATCH_RATE_SQL),
     (sales.duplicate_revenue_inflation, sales.DUPLICATE_REVENUE_INFLATION_SQL),
     (volume.missing_load_days, volume.MISSING_LOAD_DAYS_SQL),
+    (volume.month_end_cutoff, volume.MONTH_END_CUTOFF_SQL),
 ]
 
 
@@ -152,3 +153,20 @@ def test_missing_load_days_use_utc_load_dates(spark):
     )
     got = sorted(r["day"] for r in loads.missing_load_days(orders).collect())
     assert got == [dt.date(2025, 4, 3), dt.date(2025, 4, 4)]
+
+
+def test_month_end_cutoff_boundary(spark):
+    rows = [
+        (1, 7, dt.date(2025, 2, 28), Decimal("3.00"), "aprovado", dt.datetime(2025, 3, 1, 23, 0), 1),  # on time
+        (2, 7, dt.date(2025, 2, 28), Decimal("4.00"), "aprovado", dt.datetime(2025, 3, 2, 0, 30), 2),  # after
+        (3, 7, dt.date(2025, 2, 3), None, "aprovado", dt.datetime(2025, 3, 9, 1, 0), 3),  # after, no total
+        (4, 7, dt.date(2025, 2, 3), Decimal("5.00"), "aprovado", dt.datetime(2025, 2, 4, 1, 0), 4),
+        (5, 7, None, Decimal("6.00"), "aprovado", dt.datetime(2025, 5, 4, 1, 0), 5),  # undated: left out
+    ]
+    orders = spark.createDataFrame(rows, ORDER_HEADERS_SCHEMA)
+    got = loads.month_end_cutoff(orders).collect()
+    assert len(got) == 1
+    row = got[0]
+    assert (row["month"], row["n_rows"], row["n_after_cutoff"]) == (dt.date(2025, 2, 1), 4, 2)
+    assert row["revenue_after_cutoff"] == Decimal("4.00")
+    assert row["after_cutoff_share"] == pytest.approx(0.5)

@@ -11,12 +11,32 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlens.llm import exact_dedup, packing, quality_classifier, quality_rules, token_counts
+from orderlens.llm import (
+    exact_dedup,
+    lm_scores,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    sharding,
+    token_counts,
+    url_filter,
+)
 from orderlens.llm.frames import table
 
 DOCUMENT_SHARDS = 24
 END_ID = 2
 
+#: Hosts and paths that are allowed or blocked whatever their text.
+URL_RULES = [
+    url_filter.UrlRule("org", "/", "allow"),
+    url_filter.UrlRule("example.org", "/es/", "block"),
+    url_filter.UrlRule("example.org", "/en/1", "block"),
+    url_filter.UrlRule("com", "/fr/", "allow"),
+    url_filter.UrlRule("com", "/de/", "block"),
+]
+
 
 def tokenizer(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -39,6 +59,24 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(_texts(spark, data_dir), trusted).drop("text")
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece pieces of every document, and whether decoding restores its text."""
+    model = tokenizer("piece_bpe_32k.model")
+    coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(_texts(spark, data_dir), model), model)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("piece_ids").alias("ids_crc32"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of them is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm_scores.score_documents(_texts(spark, data_dir), held_out)
+
+
 def document_quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document under a model fitted on the labels."""
     docs = _texts(spark, data_dir)
@@ -55,6 +93,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shard and slot for every document; equal texts are linked."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _texts(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("link"),
+    )
+    placed = sharding.balanced_shards(docs, DOCUMENT_SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_texts(spark, data_dir))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it passes 1,024 tokens."""
     return token_counts.count_tokens(_texts(spark, data_dir), tokenizer("byte_bpe_50k.json")).drop("text")

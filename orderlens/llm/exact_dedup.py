@@ -20,7 +20,12 @@ from orderlens.llm.frames import stored
 from orderlens.session import new_run_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = "spark.sql.streaming.stateStore."
+#: State on disk. Without reserved file space, many small stores stay small.
+STATE_CONF = {
+    f"{STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE}rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: Column) -> Column:
@@ -38,7 +43,6 @@ def digest_state(arrivals: str, schema, spark, state_folder: str, files_per_batc
     Returns the state: per digest ``keep_id``, ``keep_locator`` and
     ``group_size``. A second call with the same folder reads only new files.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -51,13 +55,17 @@ def digest_state(arrivals: str, schema, spark, state_folder: str, files_per_batc
         # A batch that is repeated after a failure replaces its own files.
         changes.write.mode("overwrite").parquet(f"{state_folder}/changes/batch={batch_id}")
 
-    query = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_folder}/checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    stream = state.writeStream.outputMode("update").option("checkpointLocation", f"{state_folder}/checkpoint")
+    stream = stream.foreachBatch(write).trigger(availableNow=True)
+    # A stream keeps the settings it starts with; the session gets its own back.
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    try:
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
+        query = stream.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     query.awaitTermination()
     # Both values only grow, so a digest's latest change is its largest.
     changes = spark.read.schema(state.schema).parquet(f"{state_folder}/changes")

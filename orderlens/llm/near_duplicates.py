@@ -38,6 +38,8 @@ FREQUENT = 1 / 1000
 HELD = 3_000_000
 #: Postings that one task groups at a time.
 RANGE_POSTINGS = 1_500_000
+#: A shingle's documents are compared by size if they are fewer than this.
+COMPARED = 64
 #: A larger cell is searched in blocks of about this many documents.
 CELL_DOCUMENTS = 4_000
 #: Weight of a probe against a merge step in DivideSkip's choice of long lists.
@@ -104,7 +106,9 @@ def _fingerprints(docs: DataFrame, id_type: str) -> DataFrame:
 
 
 def _prefixes(values: np.ndarray, first: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Mask of the shingles among which every similar set has one of its own."""
+    """How many shingles of its set follow each one, itself included, in the
+    common order; zero outside the prefix in which every similar set has one
+    of its own."""
     n, sizes = len(first) - 1, np.diff(first)
     owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     late = np.zeros(len(values), np.int64)
@@ -112,20 +116,24 @@ def _prefixes(values: np.ndarray, first: np.ndarray, frequent: np.ndarray, count
         at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
         late = np.where(frequent[at] == values, counts[at], 0)
     length = sizes - -(-PERCENT * sizes // 100) + 1
-    mask = np.arange(len(values)) - first[owner] < length[owner]
+    place = np.arange(len(values)) - first[owner]
     moved = np.unique(owner[late > 0])
     for d in moved:  # only documents with frequent shingles leave the hash order
         part = slice(first[d], first[d + 1])
-        mask[part] = False
-        mask[first[d] + np.lexsort((values[part], late[part]))[: length[d]]] = True
-    return mask
+        place[first[d] + np.lexsort((values[part], late[part]))] = np.arange(sizes[d])
+    return np.where(place < length[owner], sizes[owner] - place, 0)
+
+
+#: A posting: shingle (its range and 32 bits tell it apart well enough for
+#: candidates), digest of the set, its size, and what follows the shingle.
+POSTING = np.dtype([("shingle", "<u4"), ("digest", "<u8"), ("size", "<u4"), ("rest", "<u4")])
 
 
 def _postings(docs: DataFrame, frequent: DataFrame, ranges: int) -> DataFrame:
-    """(shingle, digest) pairs of all prefixes, packed by range of shingles.
+    """The shingles of all prefixes, packed by range.
 
-    Frequent shingles come one per row with range -1, since a range would not
-    hold them.
+    Frequent shingles come one per row with their own name, since no single
+    task could hold all their documents.
     """
     found = frequent.toArrow()
     keys, counts = found["shingle"].to_numpy().astype(np.int64).view(np.uint64), found["n"].to_numpy()
@@ -135,61 +143,85 @@ def _postings(docs: DataFrame, frequent: DataFrame, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = known.value
         done: set[int] = set()
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def packed() -> pa.RecordBatch:
-            values, digests = (np.concatenate(x) for x in zip(*held))
+            values, digests, sizes, rest = (np.concatenate(x) for x in zip(*held))
             held.clear()
             spot = ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            often = np.zeros(len(values), bool)
             if len(keys):
                 often = keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
-            else:
-                often = np.zeros(len(values), bool)
-            order = np.argsort(spot[~often], kind="stable")
-            spots, v, d = spot[~often][order], values[~often][order], digests[~often][order]
-            names, starts = np.unique(spots, return_index=True)
-            cuts = np.append(starts, len(spots))
-            pack = lambda x: [x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] + [b""] * int(often.sum())
+            order = np.flatnonzero(~often)[np.argsort(spot[~often], kind="stable")]
+            rows = np.empty(len(order), POSTING)
+            for name, column in (("shingle", values), ("digest", digests), ("size", sizes), ("rest", rest)):
+                rows[name] = column[order].astype(POSTING[name])
+            names, starts = np.unique(spot[order], return_index=True)
+            cuts, n = np.append(starts, len(order)), int(often.sum())
+            nothing = [None] * len(names)
             return pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([names, np.full(int(often.sum()), -1)])),
-                    pa.array(pack(v), pa.binary()),
-                    pa.array(pack(d), pa.binary()),
-                    pa.array(np.concatenate([np.zeros(len(names), np.int64), values[often].view(np.int64)])),
-                    pa.array(np.concatenate([np.zeros(len(names), np.int64), digests[often].view(np.int64)])),
+                    # Frequent shingles are only passed on, so any range will do.
+                    pa.array(np.concatenate([names, np.arange(n) % ranges])),
+                    pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] + [None] * n, pa.binary()),
+                    pa.array(nothing + values[often].view(np.int64).tolist(), pa.int64()),
+                    pa.array(nothing + digests[often].view(np.int64).tolist(), pa.int64()),
                 ],
-                names=["spot", "shingles", "digests", "shingle", "digest"],
+                names=["spot", "postings", "shingle", "digest"],
             )
 
         for batch in batches:
             for block in blocks(batch.column(0), lower=True):
                 values, first = shingle_sets(block)
-                digests = set_digests(values, first)
+                digests, sizes = set_digests(values, first), np.diff(first)
                 fresh = np.array([d not in done and not done.add(d) for d in digests.tolist()], bool)
-                mask = _prefixes(values, first, keys, counts)
-                mask &= np.repeat(fresh, np.diff(first))
-                held.append((values[mask], np.repeat(digests, np.diff(first))[mask]))
-                if sum(len(v) for v, _ in held) > HELD:
+                rest = _prefixes(values, first, keys, counts) * np.repeat(fresh, sizes)
+                mask = rest > 0
+                held.append((values[mask], np.repeat(digests, sizes)[mask], np.repeat(sizes, sizes)[mask], rest[mask]))
+                if sum(len(x[0]) for x in held) > HELD:
                     yield packed()
         if held:
             yield packed()
 
-    return docs.select("text").mapInArrow(run, "spot long, shingles binary, digests binary, shingle long, digest long")
+    return docs.select("text").mapInArrow(run, "spot long, postings binary, shingle long, digest long")
 
 
 def _range_cells(key: tuple, rows: pa.Table) -> pa.Table:
-    """Within one range: each shingle's holders, and the least of them as their cell."""
-    join = lambda name: np.frombuffer(b"".join(rows[name].to_pylist()), np.uint64)
-    values, digests = join("shingles"), join("digests")
-    order = np.lexsort((digests, values))
-    values, digests = values[order], digests[order]
-    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-    sizes = np.diff(np.append(starts, len(values)))
-    least = np.repeat(digests[starts], sizes)
-    # A cell of one digest is no meeting.
-    meets = np.repeat(digests[starts] != digests[np.append(starts[1:], len(values)) - 1], sizes) if len(starts) else np.zeros(0, bool)
-    pairs = np.unique(np.stack([digests[meets], least[meets]], 1), axis=0)
-    return pa.table({"digest": pairs[:, 0].copy().view(np.int64), "cell": pairs[:, 1].copy().view(np.int64)})
+    """Within one range: each shingle's holders, and the least of them as their cell.
+
+    A holder stays only if some other one could be similar to it with this
+    shingle as their first in common: what follows it in both sets must still
+    suffice. Frequent shingles pass through.
+    """
+    postings = np.frombuffer(b"".join(x for x in rows["postings"].to_pylist() if x), POSTING)
+    postings = postings[np.lexsort((postings["digest"], postings["shingle"]))]
+    shingle, digest = postings["shingle"], postings["digest"]
+    size, rest = postings["size"].astype(np.int64), postings["rest"].astype(np.int64)
+    stays = np.zeros(len(postings), bool)
+    for step in range(1, COMPARED + 1):
+        near = np.flatnonzero(shingle[step:] == shingle[:-step])
+        if not len(near):
+            break
+        far = near + step
+        if step == COMPARED:  # too many to compare: all may stay
+            long = np.isin(shingle, shingle[near])
+            stays |= long
+            break
+        common = np.minimum(rest[near], rest[far])
+        could = (100 * common >= PERCENT * (size[near] + size[far] - common)) & (digest[near] != digest[far])
+        stays[near[could]] = stays[far[could]] = True
+    shingle, digest = shingle[stays], digest[stays]
+    starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, int)
+    least = np.repeat(digest[starts], np.diff(np.append(starts, len(shingle))))
+    pairs = np.unique(np.stack([digest, least], 1), axis=0).view(np.int64)
+    often = rows.filter(pa.compute.is_valid(rows["shingle"]))
+    return pa.table(
+        {
+            "digest": np.concatenate([pairs[:, 0], often["digest"].to_numpy()]).astype(np.int64),
+            "cell": pa.array(pairs[:, 1].tolist() + [None] * len(often), pa.int64()),
+            "shingle": pa.array([None] * len(pairs) + often["shingle"].to_pylist(), pa.int64()),
+        }
+    )
 
 
 class CellIndex:
@@ -368,10 +400,13 @@ def near_duplicate_groups(
         .where(F.col("n") > max(2.0, size["documents"] * FREQUENT))
     )
     ranges = 1 + size["shingles"] // 4 // RANGE_POSTINGS
-    postings = stored(_postings(docs, frequent, ranges), "shingle_postings")
-    rare = postings.where("spot >= 0").groupBy("spot").applyInArrow(_range_cells, "digest long, cell long")
-    often = postings.where("spot = -1").select("shingle", "digest")
+    met = stored(
+        _postings(docs, frequent, ranges).groupBy("spot").applyInArrow(_range_cells, "digest long, cell long, shingle long"),
+        "shingle_holders",
+    )
+    often = met.where("shingle IS NOT NULL").select("shingle", "digest")
     holders = often.groupBy("shingle").agg(F.min("digest").alias("cell"))
+    rare = met.where("shingle IS NULL").select("digest", "cell")
     cells = stored(rare.unionByName(often.join(holders, "shingle").select("digest", "cell")).distinct(), "shingle_cells")
 
     # One document stands for all with the same set.

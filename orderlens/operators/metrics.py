@@ -241,8 +241,9 @@ def price_volume_diagnosis(
     price_change = F.when(F.col("_prev_ok"), ratio("avg_price", "_prev_price") - 1)
     units_change = F.when(F.col("_prev_ok"), ratio("units", "_prev_units") - 1)
     m = m.withColumn("price_change", price_change).withColumn("units_change", units_change)
-    price_down = F.coalesce(F.col("price_change") < -tol, F.lit(False))
-    units_down = F.coalesce(F.col("units_change") < -tol, F.lit(False))
+    # Rounded, so that a fall of exactly ``tol`` does not count as more than it.
+    price_down = F.coalesce(F.round("price_change", 12) < -tol, F.lit(False))
+    units_down = F.coalesce(F.round("units_change", 12) < -tol, F.lit(False))
     diagnosis = (
         F.when(price_down & units_down, F.lit("red_alert"))
         .when(price_down, F.lit("commercial"))

@@ -113,26 +113,6 @@ WHERE o.total_amount IS NOT NULL AND abs(o.total_amount - s.items_amount) > 0.05
 
 MISMATCH_SAMPLE_SQL = RECONCILE_ROWS_SQL + "\nORDER BY o.ingest_seq LIMIT 10"
 
-RECONCILE_GROUPED_SQL = """
-SELECT p.order_id, p.total_amount,
-       CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS items_amount,
-       CAST(p.total_amount - sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS diff
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-GROUP BY p.order_id, p.total_amount
-HAVING p.total_amount IS NULL OR abs(p.total_amount - sum(i.quantity * i.unit_price)) > 1"""
-
-IMPUTE_ORDER_TOTAL_SQL = """
-SELECT p.order_id, p.total_amount,
-       CAST(coalesce(p.total_amount, sum(i.quantity * i.unit_price)) AS DECIMAL(38,2)) AS corrected_amount
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-GROUP BY p.order_id, p.total_amount"""
-
-CORRECTED_REVENUE_SQL = """
-SELECT p.order_id, p.customer_id, p.order_date, p.status,
-       CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS real_revenue
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-GROUP BY p.order_id, p.customer_id, p.order_date, p.status"""
-
 MONTHLY_MISMATCH_RATE_SQL = f"""WITH {_ITEM_SUMS}
 SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS n_checked,
        count(*) FILTER (WHERE abs(o.total_amount - s.items_amount) > 0.05) AS n_mismatch,

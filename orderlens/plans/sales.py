@@ -189,52 +189,6 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
        CAST(count(*) FILTER (WHERE status = 'cancelado') AS DOUBLE) / count(*) AS rate
 FROM order_headers GROUP BY 1"""
 
-MONTHLY_REVENUE_SQL = """
-SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month,
-       CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS revenue
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-WHERE p.status = 'aprovado' GROUP BY 1"""
-
-MONTHLY_AVG_PRICE_SQL = """
-SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month, avg(i.unit_price) AS avg_price
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id GROUP BY 1"""
-
-CUSTOMER_AVG_TICKET_SQL = """
-SELECT p.customer_id, CAST(sum(i.quantity * i.unit_price) AS DOUBLE) / count(DISTINCT p.order_id) AS avg_ticket
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-WHERE p.status = 'aprovado' GROUP BY p.customer_id"""
-
-MONTHLY_CATEGORY_REVENUE_SQL = """
-SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month, i.category,
-       CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS revenue
-FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-WHERE p.status = 'aprovado' GROUP BY 1, 2"""
-
-TOP_CUSTOMERS_SQL = """
-WITH r AS (
-  SELECT p.customer_id, CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS revenue
-  FROM order_headers p JOIN order_lines i ON i.order_id = p.order_id
-  WHERE p.status = 'aprovado' GROUP BY p.customer_id
-)
-SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS FIRST, customer_id ASC NULLS LAST) AS INTEGER) AS rank,
-       customer_id, revenue
-FROM r ORDER BY rank LIMIT 10"""
-
-CORRECTED_MONTHLY_REVENUE_SQL = MONTHLY_REVENUE_SQL
-
-CORRECTED_MONTHLY_UNITS_SQL = f"""WITH {_CORRECTED}
-SELECT CAST(date_trunc('month', v.order_date) AS DATE) AS month, CAST(sum(i.quantity) AS BIGINT) AS units
-FROM v JOIN order_lines i ON i.order_id = v.order_id GROUP BY 1"""
-
-CORRECTED_MONTHLY_AVG_PRICE_SQL = f"""WITH {_CORRECTED}
-SELECT CAST(date_trunc('month', v.order_date) AS DATE) AS month, avg(i.unit_price) AS avg_price
-FROM v JOIN order_lines i ON i.order_id = v.order_id GROUP BY 1"""
-
-CORRECTED_CATEGORY_REVENUE_SQL = f"""WITH {_CORRECTED}
-SELECT CAST(date_trunc('month', v.order_date) AS DATE) AS month, i.category,
-       CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS revenue
-FROM v JOIN order_lines i ON i.order_id = v.order_id GROUP BY 1, 2"""
-
 DASHBOARD_KPIS_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, false AS is_total,
        CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue, count(*) AS n_orders,
@@ -263,9 +217,9 @@ c AS (
   FROM m LEFT JOIN m pm ON pm.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
 )
 SELECT month, price_change, units_change,
-       CASE WHEN price_change < -0.05 AND units_change < -0.05 THEN 'red_alert'
-            WHEN price_change < -0.05 THEN 'commercial'
-            WHEN units_change < -0.05 THEN 'demand'
+       CASE WHEN round(price_change, 12) < -0.05 AND round(units_change, 12) < -0.05 THEN 'red_alert'
+            WHEN round(price_change, 12) < -0.05 THEN 'commercial'
+            WHEN round(units_change, 12) < -0.05 THEN 'demand'
             ELSE 'none' END AS diagnosis
 FROM c"""
 

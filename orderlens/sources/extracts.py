@@ -40,9 +40,9 @@ FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NULL_TOKENS = ("", "NA")
 
 # Typed-value patterns.
-INTEGER_PATTERN = r"^(-?[0-9]+)(\.0+)?$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+INTEGER_PATTERN = r"^(-?[0-9]+)(\.0+)?\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 @dataclass(frozen=True)
@@ -302,6 +302,9 @@ def rows_schema(kind: str) -> T.StructType:
     )
 
 
+COMMITS_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+
+
 def source_key(path: str) -> str:
     """A short stable key for an input location, so each source keeps its own
     load state."""
@@ -331,8 +334,14 @@ class ExtractStore:
         return f"{self.state_dir}/{name}"
 
     def manifest(self) -> DataFrame:
-        """Every committed file: one row per file name."""
-        return _read_or_empty(self.spark, self._path("manifest"), MANIFEST_SCHEMA)
+        """Every committed file: one row per file name.
+
+        A batch counts once its single commit row is there; what a stop left
+        behind in the manifest before that is ignored.
+        """
+        entries = _read_or_empty(self.spark, self._path("manifest"), MANIFEST_SCHEMA)
+        commits = _read_or_empty(self.spark, self._path("commits"), COMMITS_SCHEMA)
+        return entries.join(commits, "batch_id", "left_semi").select(*MANIFEST_SCHEMA.fieldNames())
 
     def _committed(self, df: DataFrame) -> DataFrame:
         batches = self.manifest().select("batch_id").distinct()
@@ -390,8 +399,10 @@ class ExtractStore:
             try:
                 n = entries.count()
                 if n:
-                    # The commit: once these rows are written, the batch is visible.
                     entries.write.mode("append").parquet(self._path("manifest"))
+                    # The commit: one row in one file, so it is there or it is not.
+                    commit = self.spark.range(1).select(F.lit(batch).alias("batch_id"))
+                    commit.coalesce(1).write.mode("append").parquet(self._path("commits"))
             finally:
                 entries.unpersist()
             return n

@@ -14,12 +14,13 @@ Storage is append-only Parquet under a state folder:
 
 A batch becomes visible only when its commit row is written. A merge stopped
 before its commit leaves invisible rows behind and the same loads are merged
-again on resume; loads at or before the last committed load are skipped, and
+again on resume; loads before the last committed day are skipped, and
 replaying an already merged load inserts nothing because its keys are present.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -54,6 +55,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
+def _day_start(day: dt.date) -> Column:
+    """The first instant of a UTC day; comparing it with a stored column reaches the scan."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+
+
 class FirstWinsMerge:
     """A target table keyed by ``keys`` where the first loaded row of a key
     wins. Keys compare null-safely: null equals null."""
@@ -113,8 +119,11 @@ class FirstWinsMerge:
         commit.coalesce(1).write.mode("append").parquet(self._path("commits"))
 
     def merge_pending(self, rows: DataFrame, loads_per_merge: int = 31) -> int:
-        """Merge every load after the last committed one, in load order,
-        ``loads_per_merge`` loads per step. Returns the number of merge steps.
+        """Merge every load from the last committed day on, in load order,
+        ``loads_per_merge`` load days per step. Returns the number of merge steps.
+
+        The last committed day is read again, because a later load of the same
+        day may have arrived since; rows that are already there stay as they are.
 
         Only the list of pending load days reaches the driver; its length is
         bounded by the calendar, not by the data.
@@ -122,12 +131,13 @@ class FirstWinsMerge:
         rows = rows.withColumn("_load", load_day("loaded_at"))
         done = self.last_load()
         if done is not None:
-            rows = rows.where(F.col("_load") > F.lit(done))
+            rows = rows.where(F.col("loaded_at") >= _day_start(done))
         days = [r[0] for r in rows.select("_load").distinct().orderBy("_load").collect()]
         steps = 0
         for i in range(0, len(days), loads_per_merge):
             chunk = days[i : i + loads_per_merge]
-            part = rows.where((F.col("_load") >= F.lit(chunk[0])) & (F.col("_load") <= F.lit(chunk[-1])))
+            until = _day_start(chunk[-1] + dt.timedelta(days=1))
+            part = rows.where((F.col("loaded_at") >= _day_start(chunk[0])) & (F.col("loaded_at") < until))
             self.merge(part.drop("_load"), last_load=chunk[-1], n_loads=len(chunk))
             steps += 1
         return steps

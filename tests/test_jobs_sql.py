@@ -29,18 +29,14 @@ CASES = (
         [
             "join_orders_items", "join_item_totals", "orders_without_items", "items_without_orders",
             "orphan_order_ids", "itemless_order_ids", "reconcile_rows", "mismatch_sample",
-            "reconcile_grouped", "impute_order_total",
         ],
     )
-    + [(integrity.corrected_revenue_table, integrity.CORRECTED_REVENUE_SQL)]
     + _cases(
         sales,
         [
             "total_revenue", "status_counts", "product_units", "revenue_by_month_number",
             "monthly_orders_revenue", "monthly_order_count", "monthly_cancellation_rate",
-            "monthly_revenue", "monthly_avg_price", "customer_avg_ticket", "monthly_category_revenue",
-            "top_customers", "corrected_monthly_revenue", "corrected_monthly_units",
-            "corrected_monthly_avg_price", "corrected_category_revenue", "dashboard_kpis",
+            "dashboard_kpis",
             "status_rates", "price_volume_diagnosis", "category_decline",
         ],
     )

@@ -161,7 +161,8 @@ def judge_quality(
     decide. Repeated rows are judged alike; other columns pass through, except
     those named like a new one.
     """
-    target = docs.select(id_col, text_col).join(trusted.select(id_col).distinct(), id_col, "left_semi")
+    # The target grows with the corpus, so it is joined by shuffling at any size.
+    target = docs.select(id_col, text_col).join(trusted.select(id_col).distinct().hint("merge"), id_col, "left_semi")
     ratios = log_ratios(bucket_counts(target.select(text_col)), bucket_counts(docs.select(text_col)))
     return with_batch_columns(
         docs,

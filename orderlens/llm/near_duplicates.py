@@ -8,10 +8,13 @@ Exact, without comparing all pairs:
    a passage that many unrelated texts quote does not bring them together.
 3. A cell collects the documents of all shingles that have the same least
    holder; every similar pair meets in one.
-4. In each cell, T-occurrence searches with DivideSkip find the documents that
+4. A small histogram of its shingle hashes bounds what a document can have in
+   common with another. Only documents that could be similar to another one of
+   their cell have their texts sent there.
+5. In each cell, T-occurrence searches with DivideSkip find the documents that
    share enough shingles: the short inverted lists are merged by a heap, the
    long ones only probed for what the merge leaves over.
-5. The links found are joined to connected groups.
+6. The links found are joined to connected groups.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from orderlens.llm.frames import stored
@@ -36,10 +40,10 @@ PERCENT = 75
 FREQUENT = 1 / 1000
 #: Shingles whose counts a task holds at a time.
 HELD = 3_000_000
+#: Postings that a task collects before it sends them on.
+SENT = 1_000_000
 #: Postings that one task groups at a time.
-RANGE_POSTINGS = 1_500_000
-#: A shingle's documents are compared by size if they are fewer than this.
-COMPARED = 64
+RANGE_POSTINGS = 500_000
 #: A larger cell is searched in blocks of about this many documents.
 CELL_DOCUMENTS = 4_000
 #: Weight of a probe against a merge step in DivideSkip's choice of long lists.
@@ -65,12 +69,29 @@ def set_digests(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, mix(sums[first[1:]] - sums[first[:-1]]) | np.uint64(1), np.uint64(0))
 
 
+def sketches(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A histogram of each set's hashes, two to four for each bucket.
+
+    Buckets follow the leading bits, so adjacent ones add up to those of a set
+    half the size. Two sets have no more in common than the sum of the smaller
+    counts of each bucket. Hashes spread evenly, so that a byte holds a count.
+    """
+    sizes = np.diff(first)
+    bits = np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 1, 3)
+    cuts = np.concatenate([[0], np.cumsum(1 << bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    bucket = (values >> (64 - bits[owner]).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(cuts[owner] + bucket, minlength=cuts[-1]).astype(np.uint8)
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(counts)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def _fingerprints(docs: DataFrame, id_type: str) -> DataFrame:
-    """Rows of two kinds: each document's digest and set size, and the shingles
-    that are frequent in a task with their count there."""
+    """Rows of two kinds: each document's digest, set size and sketch, and the
+    shingles that are frequent in a task with their count there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "digest", "n"]
+        names = ["doc_id", "digest", "n", "sketch"]
         held, counts, total, documents = [], [], 0, 0
         ids = pa.null()
 
@@ -84,7 +105,9 @@ def _fingerprints(docs: DataFrame, id_type: str) -> DataFrame:
                 values, first = shingle_sets(block)
                 digests = set_digests(values, first)
                 rows = batch.column(0)[block.rows.start : block.rows.stop]
-                yield pa.RecordBatch.from_arrays([rows, pa.array(digests.view(np.int64)), pa.array(np.diff(first))], names=names)
+                yield pa.RecordBatch.from_arrays(
+                    [rows, pa.array(digests.view(np.int64)), pa.array(np.diff(first)), sketches(values, first)], names=names
+                )
                 keys, n = np.unique(values, return_counts=True)
                 held.append(keys)
                 counts.append(n)
@@ -99,10 +122,16 @@ def _fingerprints(docs: DataFrame, id_type: str) -> DataFrame:
             often = n > max(1, documents * FREQUENT / 2)
             # The count is negative to tell these rows from documents.
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(int(often.sum()), ids), pa.array(keys[often].view(np.int64)), pa.array(-n[often])], names=names
+                [
+                    pa.nulls(int(often.sum()), ids),
+                    pa.array(keys[often].view(np.int64)),
+                    pa.array(-n[often]),
+                    pa.nulls(int(often.sum()), pa.binary()),
+                ],
+                names=names,
             )
 
-    return docs.mapInArrow(run, f"doc_id {id_type}, digest long, n long")
+    return docs.mapInArrow(run, f"doc_id {id_type}, digest long, n long, sketch binary")
 
 
 def _prefixes(values: np.ndarray, first: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -178,7 +207,7 @@ def _postings(docs: DataFrame, frequent: DataFrame, ranges: int) -> DataFrame:
                 rest = _prefixes(values, first, keys, counts) * np.repeat(fresh, sizes)
                 mask = rest > 0
                 held.append((values[mask], np.repeat(digests, sizes)[mask], np.repeat(sizes, sizes)[mask], rest[mask]))
-                if sum(len(x[0]) for x in held) > HELD:
+                if sum(len(x[0]) for x in held) > SENT:
                     yield packed()
         if held:
             yield packed()
@@ -186,35 +215,49 @@ def _postings(docs: DataFrame, frequent: DataFrame, ranges: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "spot long, postings binary, shingle long, digest long")
 
 
+def _with_partner(shingle: np.ndarray, size: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Which holders of a shingle could be similar to another one of its holders.
+
+    With this shingle as their first in common, two sets share at most the
+    smaller ``rest``. That suffices for both if each one's ``reach`` covers the
+    other's size, so it is enough to know, among the holders no larger than a
+    set's reach, the farthest reach of another one.
+    """
+    reach = ((100 + PERCENT) * rest - PERCENT * size) // PERCENT
+    order = np.lexsort((size, shingle))
+    shingle, size, reach = shingle[order], size[order], reach[order]
+    group = np.cumsum(np.concatenate([[0], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, np.int64)
+    span = int(max(size.max(initial=0), reach.max(initial=0))) + 2
+    # Each group has its own span of numbers, so running maxima start afresh.
+    far = group * span + np.maximum(reach, 0) + 1
+    best = np.maximum.accumulate(far)
+    second = np.maximum.accumulate(np.minimum(far, np.concatenate([[0], best[:-1]])))
+    last = np.searchsorted(group * span + size, group * span + np.maximum(reach, 0), "right") - 1
+    other = np.where((size <= reach) & (best[last] == far), second[last], best[last])
+    stays = np.zeros(len(order), bool)
+    stays[order] = (last >= 0) & (other >= group * span + size + 1)
+    return stays
+
+
 def _range_cells(key: tuple, rows: pa.Table) -> pa.Table:
     """Within one range: each shingle's holders, and the least of them as their cell.
 
     A holder stays only if some other one could be similar to it with this
-    shingle as their first in common: what follows it in both sets must still
-    suffice. Frequent shingles pass through.
+    shingle as their first in common. Frequent shingles pass through.
     """
     postings = np.frombuffer(b"".join(x for x in rows["postings"].to_pylist() if x), POSTING)
     postings = postings[np.lexsort((postings["digest"], postings["shingle"]))]
     shingle, digest = postings["shingle"], postings["digest"]
-    size, rest = postings["size"].astype(np.int64), postings["rest"].astype(np.int64)
-    stays = np.zeros(len(postings), bool)
-    for step in range(1, COMPARED + 1):
-        near = np.flatnonzero(shingle[step:] == shingle[:-step])
-        if not len(near):
-            break
-        far = near + step
-        if step == COMPARED:  # too many to compare: all may stay
-            long = np.isin(shingle, shingle[near])
-            stays |= long
-            break
-        common = np.minimum(rest[near], rest[far])
-        could = (100 * common >= PERCENT * (size[near] + size[far] - common)) & (digest[near] != digest[far])
-        stays[near[could]] = stays[far[could]] = True
+    # Several tasks may have sent the same set.
+    new = np.ones(len(postings), bool)
+    new[1:] = (shingle[1:] != shingle[:-1]) | (digest[1:] != digest[:-1])
+    postings, shingle, digest = postings[new], shingle[new], digest[new]
+    stays = _with_partner(shingle, postings["size"].astype(np.int64), postings["rest"].astype(np.int64))
     shingle, digest = shingle[stays], digest[stays]
     starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, int)
     least = np.repeat(digest[starts], np.diff(np.append(starts, len(shingle))))
     pairs = np.unique(np.stack([digest, least], 1), axis=0).view(np.int64)
-    often = rows.filter(pa.compute.is_valid(rows["shingle"]))
+    often = rows.filter(pc.is_valid(rows["shingle"]))
     return pa.table(
         {
             "digest": np.concatenate([pairs[:, 0], often["digest"].to_numpy()]).astype(np.int64),
@@ -224,6 +267,66 @@ def _range_cells(key: tuple, rows: pa.Table) -> pa.Table:
     )
 
 
+def could_link(sizes: np.ndarray, sketch: list[np.ndarray]) -> np.ndarray:
+    """Which documents of a cell could be similar to another one by their sketches.
+
+    Similar sets have sketches of the same length, or one of twice the other's.
+    """
+    stays = np.zeros(len(sizes), bool)
+    lengths = np.array([len(x) for x in sketch])
+    tables = {}
+    for length in np.unique(lengths).tolist():
+        same, twice = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        halved = [sketch[i].reshape(-1, 2).sum(1, dtype=np.int16) for i in twice]
+        tables[length] = np.concatenate([same, twice]), np.array([*(sketch[i] for i in same), *halved], np.int16), len(same)
+    for i, own in enumerate(sketch):
+        if stays[i]:
+            continue
+        found = []
+        others, counts, _ = tables[len(own)]
+        found.append((others, np.minimum(counts, own).sum(1)))
+        if len(own) // 2 in tables:
+            others, counts, n = tables[len(own) // 2]
+            found.append((others[:n], np.minimum(counts[:n], own.reshape(-1, 2).sum(1, dtype=np.int16)).sum(1)))
+        for others, common in found:
+            similar = others[(100 * common >= PERCENT * (sizes[i] + sizes[others] - common)) & (others != i)]
+            if len(similar):
+                stays[similar] = stays[i] = True
+    return stays
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of batches sorted by ``cell``, cut only between cells."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch["cell"].to_numpy()
+        start = int(np.searchsorted(cells, cells[-1]))
+        if start or (held and held[-1]["cell"][-1].as_py() != cells[-1]):
+            yield pa.Table.from_batches([*held, batch[:start]])
+            held = []
+        held.append(batch[start:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _likely_members(rows: DataFrame) -> DataFrame:
+    """The (cell, digest) pairs of documents that could have a similar one in the cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_cells(batches):
+            cells, sizes = part["cell"].to_numpy(), part["n"].to_numpy()
+            sketch = [np.frombuffer(x, np.uint8) for x in part["sketch"].to_pylist()]
+            starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])) if len(cells) else []
+            stays = [could_link(sizes[a:b], sketch[a:b]) for a, b in zip(starts, [*starts[1:], len(cells)])]
+            kept = part.select(["cell", "digest"]).filter(pa.array(np.concatenate([np.zeros(0, bool), *stays])))
+            yield from kept.to_batches()
+
+    rows = rows.select("cell", "digest", "n", "sketch").repartition("cell").sortWithinPartitions("cell")
+    return rows.mapInArrow(run, "cell long, digest long")
+
+
 class CellIndex:
     """Inverted lists of one cell, with DivideSkip searches over them."""
 
@@ -411,11 +514,16 @@ def near_duplicate_groups(
 
     # One document stands for all with the same set.
     first = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    drawn = sets.where("n > 0").groupBy("digest").agg(F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
     sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     parts = F.ceil(F.col("members") / cell_documents)
     placed = cells.join(sizes, "cell").select(
         "digest", "cell", parts.alias("parts"), F.pmod(F.xxhash64("digest"), parts).alias("part")
     )
+    likely = _likely_members(placed.where("parts = 1").join(drawn.hint("merge"), "digest"))
+    placed = placed.where("parts > 1").unionByName(
+        likely.select("digest", "cell", F.lit(1).cast("long").alias("parts"), F.lit(0).cast("long").alias("part"))
+    )
     wanted = placed.groupBy("digest").agg(F.collect_list(F.struct("cell", "part", "parts")).alias("places")).join(first, "digest")
     texts = docs.join(wanted.hint("merge"), "doc_id").select("digest", "text", F.explode("places").alias("place"))
     members = texts.select("digest", "text", "place.*")

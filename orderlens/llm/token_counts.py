@@ -13,6 +13,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -165,7 +166,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, text_c
         counter = counter_for(definition.value)
         texts = batch.column(batch.schema.names.index(text_col))
         n = np.fromiter((counter.count(x.as_py()) for x in texts), np.int64, len(texts))
-        sizes = pa.compute.binary_length(texts).fill_null(0).cast(pa.int64())
+        sizes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
         return [sizes, pa.array(n), pa.array(n > limit)]
 
     return with_batch_columns(docs, "n_bytes long, n_tokens long, over_limit boolean", count)

@@ -9,7 +9,7 @@ from orderlens.functions.dates import (
     month_start,
     utc_date,
 )
-from orderlens.functions.money import line_amount, ratio, to_money
+from orderlens.functions.money import line_amount, ratio
 from orderlens.functions.stats import zscore
 from orderlens.functions.text import file_kind, normalize_status, strip_bom, strip_cr
 
@@ -22,7 +22,6 @@ __all__ = [
     "ratio",
     "strip_bom",
     "strip_cr",
-    "to_money",
     "utc_date",
     "zscore",
 ]

@@ -31,8 +31,3 @@ def utc_date(ts: str | Column) -> Column:
     """
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
-
-
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (negative if reversed)."""
-    return F.datediff(_col(later), _col(earlier))

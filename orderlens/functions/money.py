@@ -26,11 +26,6 @@ def line_amount(quantity: str | Column = "quantity", unit_price: str | Column =
     return _col(quantity) * _col(unit_price)
 
 
-def to_money(c: str | Column) -> Column:
-    """Cast a money sum to ``decimal(38,2)``."""
-    return _col(c).cast(MONEY_SUM)
-
-
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is 0
     or null (ANSI mode would otherwise raise on division by zero)."""

@@ -93,23 +93,30 @@ def _table_nulls_and_duplicates(df: DataFrame, table: str, columns: Sequence[str
     return nulls.unionByName(none).unionByName(dups)
 
 
-def quality_audit_report(orders: DataFrame, lines: DataFrame, tol: float = RECONCILE_TOLERANCE) -> DataFrame:
+def quality_audit_report(
+    orders: DataFrame,
+    lines: DataFrame,
+    tol: float = RECONCILE_TOLERANCE,
+    orders_name: str = "order_headers",
+    lines_name: str = "order_lines",
+) -> DataFrame:
     """The full quality scan of raw orders and lines, one graded row per finding.
 
     Checks: nulls (per column, 'table.column'), duplicates (per table),
     missing_days, volume (per month with |z| ≥ 1.5, subject 'YYYY-MM'),
-    orphan_items, orders_without_items and total_mismatch.
+    orphan_items, orders_without_items and total_mismatch. The two names stand
+    for the tables in the subjects.
     Columns: check, subject, severity, n.
     """
     parts = [
-        _table_nulls_and_duplicates(orders, "order_headers", ORDER_CHECK_COLUMNS, "order_id"),
-        _table_nulls_and_duplicates(lines, "order_lines", LINE_CHECK_COLUMNS, "item_id"),
+        _table_nulls_and_duplicates(orders, orders_name, ORDER_CHECK_COLUMNS, "order_id"),
+        _table_nulls_and_duplicates(lines, lines_name, LINE_CHECK_COLUMNS, "item_id"),
     ]
     days = ts.order_days(orders)
     span = days.agg(
         F.coalesce(F.datediff(F.max("order_date"), F.min("order_date")) + 1 - F.count(F.lit(1)), F.lit(0)).alias("n")
     )
-    parts.append(span.select(*_finding("missing_days", F.lit("order_headers"), _grade(F.col("n"), "warning"), F.col("n"))))
+    parts.append(span.select(*_finding("missing_days", F.lit(orders_name), _grade(F.col("n"), "warning"), F.col("n"))))
 
     months = ts.with_baseline(ts.monthly_volume(orders))
     az = F.abs("z")
@@ -122,16 +129,29 @@ def quality_audit_report(orders: DataFrame, lines: DataFrame, tol: float = RECON
         )
     )
     quiet = months.agg(F.count_if(az >= ts.ATTENTION_Z).alias("k")).where(F.col("k") == 0).select(
-        *_finding("volume", F.lit("order_headers"), F.lit("ok"), F.lit(0))
+        *_finding("volume", F.lit(orders_name), F.lit("ok"), F.lit(0))
     )
     parts += [flagged, quiet]
 
     c = consistency_counts(orders, lines, tol)
-    parts.append(c.select(*_finding("orphan_items", F.lit("order_lines"), _grade(F.col("n_orphan_ids"), "error"), F.col("n_orphan_ids"))))
-    parts.append(c.select(*_finding("orders_without_items", F.lit("order_headers"), _grade(F.col("n_itemless_ids"), "warning"), F.col("n_itemless_ids"))))
-    parts.append(c.select(*_finding("total_mismatch", F.lit("order_headers"), _grade(F.col("n_mismatch"), "warning"), F.col("n_mismatch"))))
+    parts.append(c.select(*_finding("orphan_items", F.lit(lines_name), _grade(F.col("n_orphan_ids"), "error"), F.col("n_orphan_ids"))))
+    parts.append(c.select(*_finding("orders_without_items", F.lit(orders_name), _grade(F.col("n_itemless_ids"), "warning"), F.col("n_itemless_ids"))))
+    parts.append(c.select(*_finding("total_mismatch", F.lit(orders_name), _grade(F.col("n_mismatch"), "warning"), F.col("n_mismatch"))))
 
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def extract_quality_audit(orders: DataFrame, items: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The full quality scan of typed extract lines, and how many lines of each
+    kind could not be typed ('quarantined').
+
+    ``manifest`` has one row per extract file with its kind and quarantined
+    lines. Columns: check, subject, severity, n.
+    """
+    lost = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n_quarantined"))), F.lit(0)).alias(k) for k in ("orders", "items")]
+    counts = manifest.agg(*lost).unpivot([], ["orders", "items"], "subject", "n")
+    quarantined = counts.select(*_finding("quarantined", F.col("subject"), _grade(F.col("n"), "error"), F.col("n")))
+    return quality_audit_report(orders, items, orders_name="orders", lines_name="items").unionByName(quarantined)

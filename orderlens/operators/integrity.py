@@ -216,11 +216,3 @@ def corrected_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     totals = order_line_totals(lines).select("order_id", "items_amount")
     joined = keyed(orders).select(*ORDER_TUPLE).join(totals, "order_id")
     return joined.groupBy(*ORDER_TUPLE).agg(F.sum("items_amount").cast(MONEY_SUM).alias("real_revenue"))
-
-
-def corrected_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, customer_id, order_date, status) tuples of records
-    that have at least one line: identical copies collapse, differing copies
-    stay apart. The row set of ``corrected_revenue``."""
-    tuples = keyed(orders).select(*ORDER_TUPLE).distinct()
-    return tuples.join(line_order_ids(lines), "order_id", "left_semi")

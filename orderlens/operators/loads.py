@@ -57,6 +57,21 @@ def load_completeness_by_day(orders: DataFrame, max_lag: int = ON_TIME_DAYS) ->
     )
 
 
+def load_freshness_by_day(orders: DataFrame) -> DataFrame:
+    """Per load day: how many records came and how old their orders are.
+
+    A load that runs but carries only old orders shows as a day with few
+    records of the day before. Columns: load_date, n_rows, n_previous_day,
+    oldest_order_date, newest_order_date.
+    """
+    return with_lag(orders).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("lag_days") == 1).alias("n_previous_day"),
+        F.min("order_date").alias("oldest_order_date"),
+        F.max("order_date").alias("newest_order_date"),
+    )
+
+
 # A record whose order date lies more than this many days before its load
 # date came in a catch-up batch, not in the nightly extract.
 LATE_BATCH_DAYS = 7

@@ -25,7 +25,7 @@ from orderlens.functions.money import MONEY_SUM, ratio
 from orderlens.functions.text import fold_text, normalize_status
 from orderlens.operators.cleaning import APPROVED, CANCELLED, filter_status
 from orderlens.operators.integrity import (
-    corrected_orders,
+    ORDER_TUPLE,
     keyed,
     order_category_totals,
     order_line_totals,
@@ -141,10 +141,10 @@ def top_customers(orders: DataFrame, lines: DataFrame, k: int = 10, status: str
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "customer_id", "revenue")
 
 
-def _approved_corrected(orders: DataFrame, lines: DataFrame, status: str) -> DataFrame:
-    # Distinct approved order tuples that have lines, as the corrected view
-    # holds them before lines are joined back.
-    return filter_status(corrected_orders(orders, lines), status)
+def _approved_tuples(orders: DataFrame, status: str) -> DataFrame:
+    # Distinct approved order tuples. Those without lines drop out in the inner
+    # join to the lines that follows every use.
+    return keyed(filter_status(orders, status)).select(*ORDER_TUPLE).distinct()
 
 
 def corrected_monthly_revenue(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
@@ -159,7 +159,7 @@ def corrected_monthly_revenue(orders: DataFrame, lines: DataFrame, status: str =
 def corrected_monthly_units(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
     """Approved units per month, corrected rows joined back to their lines;
     identical record copies count once. Columns: month, units."""
-    j = _approved_corrected(orders, lines, status).join(order_line_totals(lines), "order_id")
+    j = _approved_tuples(orders, status).join(order_line_totals(lines), "order_id")
     return j.groupBy(month_start("order_date").alias("month")).agg(F.sum("units").cast("bigint").alias("units"))
 
 
@@ -168,7 +168,7 @@ def corrected_monthly_avg_price(orders: DataFrame, lines: DataFrame, status: str
 
     Columns: month, avg_price.
     """
-    j = _approved_corrected(orders, lines, status).join(order_line_totals(lines), "order_id")
+    j = _approved_tuples(orders, status).join(order_line_totals(lines), "order_id")
     return j.groupBy(month_start("order_date").alias("month")).agg(
         ratio(F.sum("price_sum"), F.sum("price_n")).alias("avg_price")
     )
@@ -177,7 +177,7 @@ def corrected_monthly_avg_price(orders: DataFrame, lines: DataFrame, status: str
 def corrected_category_revenue(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
     """Approved revenue per month and category through the corrected rows, so
     identical order copies count once. Columns: month, category, revenue."""
-    j = _approved_corrected(orders, lines, status).join(order_category_totals(lines), "order_id")
+    j = _approved_tuples(orders, status).join(order_category_totals(lines), "order_id")
     return j.groupBy(month_start("order_date").alias("month"), "category").agg(
         F.sum("items_amount").cast(MONEY_SUM).alias("revenue")
     )
@@ -213,6 +213,75 @@ def status_rates(orders: DataFrame) -> DataFrame:
     return counts.withColumn("rate", ratio("n_orders", F.sum("n_orders").over(Window.partitionBy())))
 
 
+def monthly_status_rates(orders: DataFrame) -> DataFrame:
+    """Share of each month's records in each status as written.
+
+    Null is a status of its own, and undated records form the null month. The
+    rates of a month sum to 1. Columns: month, status, n_orders, rate.
+    """
+    counts = orders.groupBy(month_start("order_date").alias("month"), "status").agg(F.count(F.lit(1)).alias("n_orders"))
+    # The window runs over one row per month and status, not over the orders.
+    return counts.withColumn("rate", ratio("n_orders", F.sum("n_orders").over(Window.partitionBy("month"))))
+
+
+def price_volume_effects(orders: DataFrame, lines: DataFrame, status: str = APPROVED) -> DataFrame:
+    """Split each month's change in approved revenue by its causes.
+
+    Identical order copies count once; lines without a quantity or price are
+    left out. Against the preceding calendar month:
+
+    - ``volume_effect``: the change in units, at the previous average price;
+    - ``price_effect``: for products sold in both months, today's units times
+      the change of their average price;
+    - ``mix_effect``: the rest, from units moving between dearer and cheaper
+      products.
+
+    All are null if the preceding month has no sales, the effects also if its
+    units are not above zero.
+    Columns: month, revenue, revenue_change, price_effect, volume_effect, mix_effect.
+    """
+    sold = lines.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    approved = _approved_tuples(orders, status).where(F.col("order_date").isNotNull())
+    cells = (
+        approved.join(keyed(sold).select("order_id", "product", "quantity", "unit_price"), "order_id")
+        .groupBy(month_start("order_date").alias("month"), "product")
+        .agg(F.sum(F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM).alias("amount"), F.sum("quantity").alias("units"))
+    )
+    # Each cell counts for its own month and, as the previous one, for the next.
+    roles = F.explode(F.array(F.struct(F.col("month").alias("m"), F.lit(True).alias("own")), F.struct(F.add_months("month", 1).alias("m"), F.lit(False).alias("own"))))
+    own, before = F.col("r.own"), ~F.col("r.own")
+    products = cells.withColumn("r", roles).groupBy(F.col("r.m").alias("month"), "product").agg(
+        F.sum(F.when(own, F.col("amount"))).alias("amount"),
+        F.sum(F.when(own, F.col("units"))).alias("units"),
+        F.sum(F.when(before, F.col("amount"))).alias("old_amount"),
+        F.sum(F.when(before, F.col("units"))).alias("old_units"),
+    )
+    amount, old_amount = F.col("amount").cast("double"), F.col("old_amount").cast("double")
+    repriced = F.when(
+        (F.col("units") > 0) & (F.col("old_units") > 0), amount - F.col("units") * old_amount / F.col("old_units")
+    )
+    months = products.groupBy("month").agg(
+        F.sum("amount").cast(MONEY_SUM).alias("revenue"),
+        F.sum("old_amount").cast(MONEY_SUM).alias("old_revenue"),
+        F.sum("units").alias("units"),
+        F.sum("old_units").alias("old_units"),
+        F.coalesce(F.sum(repriced), F.lit(0.0)).alias("repriced"),
+    )
+    comparable = F.col("old_units") > 0
+    change = (F.col("revenue") - F.col("old_revenue")).cast(MONEY_SUM)
+    volume = F.when(
+        comparable, (F.col("units") - F.col("old_units")) * F.col("old_revenue").cast("double") / F.col("old_units")
+    )
+    out = months.where(F.col("revenue").isNotNull()).select(
+        "month",
+        "revenue",
+        change.alias("revenue_change"),
+        F.when(comparable, F.col("repriced")).alias("price_effect"),
+        volume.alias("volume_effect"),
+    )
+    return out.withColumn("mix_effect", F.col("revenue_change").cast("double") - F.col("volume_effect") - F.col("price_effect"))
+
+
 def price_volume_diagnosis(
     orders: DataFrame, lines: DataFrame, tol: float = PRICE_VOLUME_TOLERANCE, status: str = APPROVED
 ) -> DataFrame:
@@ -225,7 +294,7 @@ def price_volume_diagnosis(
 
     Columns: month, price_change, units_change, diagnosis.
     """
-    c = _approved_corrected(orders, lines, status).where(F.col("order_date").isNotNull())
+    c = _approved_tuples(orders, status).where(F.col("order_date").isNotNull())
     j = c.join(order_line_totals(lines), "order_id")
     m = j.groupBy(month_start("order_date").alias("month")).agg(
         F.sum("units").alias("units"),
@@ -267,7 +336,7 @@ def category_decline(orders: DataFrame, lines: DataFrame, status: str = APPROVED
 
     Columns: month, category, delta, decline_rank.
     """
-    c = _approved_corrected(orders, lines, status).where(F.col("order_date").isNotNull())
+    c = _approved_tuples(orders, status).where(F.col("order_date").isNotNull())
     j = c.join(order_category_totals(lines).where(F.col("category").isNotNull()), "order_id")
     rev = j.groupBy(month_start("order_date").alias("month"), "category").agg(
         F.coalesce(F.sum("items_amount"), F.lit(0)).alias("revenue")
@@ -319,7 +388,7 @@ def customer_concentration(
     Columns: month, revenue, n_customers, top_customer_id, top_share,
     top_k_share, n_hot, hot_share.
     """
-    c = _approved_corrected(orders, lines, status).where(F.col("order_date").isNotNull())
+    c = _approved_tuples(orders, status).where(F.col("order_date").isNotNull())
     j = c.join(order_line_totals(lines).select("order_id", "items_amount"), "order_id")
     per = j.groupBy(month_start("order_date").alias("month"), "customer_id").agg(
         F.coalesce(F.sum("items_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue")
@@ -434,7 +503,7 @@ def duplicate_revenue_inflation(orders: DataFrame, lines: DataFrame, status: str
     totals = order_line_totals(lines).select("order_id", "items_amount")
     dated = F.col("order_date").isNotNull()
     joined = keyed(filter_status(orders, status)).where(dated).join(totals, "order_id")
-    distinct = _approved_corrected(orders, lines, status).where(dated).join(totals, "order_id")
+    distinct = _approved_tuples(orders, status).where(dated).join(totals, "order_id")
     month = month_start("order_date").alias("month")
     a = joined.groupBy(month).agg(F.sum("items_amount").cast(MONEY_SUM).alias("revenue_joined"))
     b = distinct.groupBy(month).agg(F.sum("items_amount").cast(MONEY_SUM).alias("revenue_distinct"))

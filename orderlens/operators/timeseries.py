@@ -318,28 +318,36 @@ def monthly_volume_forecast(
     orders: DataFrame,
     min_history: int = 3,
     threshold: float = ANOMALY_Z,
+    partial_coverage_pct: float = PARTIAL_COVERAGE_PCT,
 ) -> DataFrame:
     """Expected monthly order volume from a trend fitted on the months before.
 
     For each month with rows, an ordinary least-squares line n = a + b·t is
     fitted on all earlier months (t = months since the first month), using
-    Spark's regression aggregates over an expanding window. ``expected`` is the
-    line at the month, ``residual_std`` the standard error of the fit, and
-    ``z`` = (n - expected) / residual_std. A month with fewer than
-    ``min_history`` earlier months, or a perfect fit, has no forecast.
+    Spark's regression aggregates over an expanding window. Months with orders
+    on fewer than ``partial_coverage_pct`` percent of their days are failed loads
+    and teach nothing about sales, so they are judged but not learned from.
+    ``expected`` is the line at the month, ``residual_std`` the standard error
+    of the fit, and ``z`` = (n - expected) / the standard error of a prediction,
+    which is larger the shorter the history is. A month with fewer than
+    ``min_history`` usable months before it has no forecast, and after a perfect
+    fit no z.
     ``judgement``: 'below_expected' if z ≤ -threshold, 'above_expected' if
     z ≥ threshold, 'as_expected' otherwise, 'no_forecast' without a forecast.
 
     Columns: month, n_orders, t, history_months, expected, residual_std, z, judgement.
     """
-    monthly = monthly_volume(orders).select("month", "n_orders")
+    monthly = coverage_columns(monthly_volume(orders)).select("month", "n_orders", "coverage_pct")
     first = F.min("month").over(_whole())
     series = monthly.withColumn("t", F.months_between("month", first).cast("int"))
     past = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    y = F.col("n_orders").cast("double")
+    n = F.col("n_orders").cast("double")
     x = F.col("t").cast("double")
+    # The regression aggregates skip pairs with a null.
+    y = F.when(F.col("coverage_pct") >= partial_coverage_pct, n)
     fitted = (
-        series.withColumn("history_months", F.count(F.lit(1)).over(past).cast("int"))
+        series.withColumn("history_months", F.count(y).over(past).cast("int"))
+        .withColumn("mean_t", F.regr_avgx(y, x).over(past))
         .withColumn("slope", F.regr_slope(y, x).over(past))
         .withColumn("intercept", F.regr_intercept(y, x).over(past))
         .withColumn("sxx", F.regr_sxx(y, x).over(past))
@@ -352,7 +360,9 @@ def monthly_volume_forecast(
     out = fitted.withColumn(
         "expected", F.when(enough, F.col("intercept") + F.col("slope") * x)
     ).withColumn("residual_std", F.when(enough, resid))
-    z = F.when(F.col("residual_std") > 0, (y - F.col("expected")) / F.col("residual_std"))
+    away = F.try_divide(F.pow(x - F.col("mean_t"), F.lit(2)), F.col("sxx"))
+    error = F.col("residual_std") * F.sqrt(1 + 1 / F.col("history_months") + away)
+    z = F.when(F.col("residual_std") > 0, (n - F.col("expected")) / error)
     out = out.withColumn("z", z)
     judgement = (
         F.when(F.col("z").isNull(), F.lit("no_forecast"))

@@ -31,6 +31,11 @@ def load_completeness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_completeness_by_day(order_headers(spark, data_dir))
 
 
+def load_freshness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, records loaded and how old their orders are."""
+    return loads.load_freshness_by_day(order_headers(spark, data_dir))
+
+
 def approx_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers, within 5%."""
     return approx.approx_customer_count(order_headers(spark, data_dir))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import audit
 from orderlens.sources import extracts
+from orderlens.sources.catalog import write_table
 from orderlens.sources.tables import ORDER_FILES, order_files, table_path
 
 
@@ -39,6 +41,13 @@ def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_extracts(spark, data_dir).quarantine()
 
 
+def extract_quality_audit(spark: SparkSession, data_dir: str, table_name: str = "extract_quality_findings") -> DataFrame:
+    """The full quality scan of the extract files, stored as a findings table."""
+    store = load_extracts(spark, data_dir)
+    report = audit.extract_quality_audit(store.rows("orders"), store.rows("items"), store.manifest())
+    return write_table(spark, report, table_name)
+
+
 def raw_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file: kind, line counts, blank and repeated lines, header."""
     return extracts.raw_file_profile(order_files(spark, data_dir))

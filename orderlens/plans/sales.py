@@ -115,6 +115,16 @@ def status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.status_rates(order_headers(spark, data_dir))
 
 
+def monthly_status_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each status per month."""
+    return metrics.monthly_status_rates(order_headers(spark, data_dir))
+
+
+def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in approved revenue, split into price, volume and mix."""
+    return metrics.price_volume_effects(*_inputs(spark, data_dir))
+
+
 def price_volume_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month: did approved revenue move by price, volume or both."""
     return metrics.price_volume_diagnosis(*_inputs(spark, data_dir))

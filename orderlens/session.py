@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,13 +76,3 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A stable folder for a job whose state must survive restarts
     (incremental merges, manifests and stream checkpoints)."""
     return f"{storage_root(spark)}/{job}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that test a path on the
-    driver's file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -1,4 +1,4 @@
-"""Catalog helpers: named views, physical tables and their files.
+"""Physical tables in the catalog and their files.
 
 Physical tables are written as Parquet into a fresh run folder under the shared
 folder (``spark.checkpoint.dir``) and registered as external catalog tables.
@@ -15,17 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.session import new_run_folder
 
 
-def view_create(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a session view of ``df`` and return it by name."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def view_drop(spark: SparkSession, name: str) -> bool:
-    """Drop a session view so its name can be reused."""
-    return spark.catalog.dropTempView(name)
-
-
 def _release_name(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(name):
         return
@@ -55,8 +44,3 @@ def write_table(
     _release_name(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
-
-
-def table_materialize(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Store a query result as a physical table (see ``write_table``)."""
-    return write_table(df.sparkSession, df, name, partition_by)

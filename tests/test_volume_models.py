@@ -55,11 +55,12 @@ def test_iterative_baseline_matches_brute_force(spark, request, which):
 def test_forecast_matches_least_squares(spark, request, which):
     data_dir = request.getfixturevalue(which)
     months = _monthly(spark, data_dir)
+    covered = {r["month"] for r in volume.month_coverage(spark, data_dir).collect() if r["coverage_pct"] >= 50}
     first = months[0][0]
     series = [((m.year - first.year) * 12 + m.month - first.month, n) for m, n in months]
     got = {r["t"]: r for r in volume.monthly_volume_forecast(spark, data_dir).collect()}
     for i, (t, n) in enumerate(series):
-        past = series[:i]
+        past = [p for p, (m, _) in zip(series[:i], months) if m in covered]
         row = got[t]
         assert row["history_months"] == len(past)
         if len(past) < 3:

@@ -7,8 +7,10 @@ shorter context predicts it, with all bytes excluded that the longer one has
 already ruled out. Beside this score stands a base score: the text's words
 under a smoothed unigram model of the same training documents.
 
-Contexts and words that hold a fixed share of the training text are sent to all
-tasks, which bounds their number; the counts of all other words are joined.
+Every counted context takes part, however rare. The contexts are split by their
+latest bytes, so that each task works out the probabilities of the n-grams of its
+own part. N-grams and words that hold a fixed share of the text are then sent to
+all tasks, which bounds their number; the figures of all others are joined.
 """
 
 from __future__ import annotations
@@ -24,8 +26,13 @@ from orderlens.llm.frames import stored
 from orderlens.llm.words import LOWER, Block, blocks
 
 ORDER = 5
-#: Contexts with a smaller share of the training bytes give way to shorter ones.
-MIN_CONTEXT_SHARE = 2.0**-22
+#: Length of the contexts by which the trie is split. Shorter ones are needed in
+#: every part; there are 256**SPLIT n-grams of that length at most.
+SPLIT = 3
+#: Different n-grams in one part of the trie, about.
+PART_GRAMS = 500_000
+#: N-grams with a smaller share of all bytes are joined, not sent to all tasks.
+MIN_GRAM_SHARE = 2.0**-22
 #: Words with a smaller share of the training words are joined, not sent to all tasks.
 MIN_WORD_SHARE = 2.0**-20
 #: Never occurs in UTF-8; stands before the start and after the end of a text.
@@ -103,29 +110,10 @@ class PpmModel:
                 path = np.where(new > 0, np.log(np.maximum(new, 1)) - excluded, 0.0) + shorter.path[at]
             self.contexts.append(_Contexts(own, totals, symbols, escape, path, excluded))
             self.values.append(self.counts[n] - np.log(totals + symbols)[_positions(own, keys >> np.uint64(8))])
-        self._index()
-
-    def _index(self) -> None:
-        """A slot table over the longest grams, for the common case."""
-        keys = self.grams[-1]
-        self.bits = max(8, int(len(keys)).bit_length() + 2)
-        self.slots = np.zeros(1 << self.bits, np.int32)
-        if len(keys):
-            self.slots[self._slot(keys)] = np.arange(len(keys))
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Natural log probability of each gram's last byte after the others."""
-        out = np.zeros(len(grams))
-        if len(self.grams[-1]):
-            at = self.slots[self._slot(grams)]
-            hit = self.grams[-1][at] == grams
-            out[hit] = self.values[-1][at[hit]]
-            rest = np.flatnonzero(~hit)
-        else:
-            rest = np.arange(len(grams))
+        out, rest = np.zeros(len(grams)), np.arange(len(grams))
         # cost: escapes paid so far; longer: the context last escaped from, -1 before the first.
         cost, longer = np.zeros(len(rest)), np.full(len(rest), -1)
         for n in range(len(self.grams) - 1, -1, -1):
@@ -148,6 +136,29 @@ class PpmModel:
         return out
 
 
+class GramTable:
+    """Log probabilities of some n-grams, found by a slot table in most cases."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.bits = max(8, len(keys).bit_length() + 2)
+        self.slots = np.zeros(1 << self.bits, np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each gram, 0 where it is missing, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(grams)), np.zeros(len(grams), bool)
+        at = self.slots[self._slot(grams)]
+        rest = np.flatnonzero(self.keys[at] != grams)
+        at[rest] = _positions(self.keys, grams[rest])
+        return np.where(at >= 0, self.values[at], 0.0), at >= 0
+
+
 def _counted(batches: Iterator[pa.RecordBatch], keys_of, name: str) -> Iterator[pa.RecordBatch]:
     """Count keys over all blocks, holding a bounded number at a time."""
     held, sizes, total = [], [], 0
@@ -175,19 +186,44 @@ def _counted(batches: Iterator[pa.RecordBatch], keys_of, name: str) -> Iterator[
         yield batch(*merged())
 
 
-def fit_ppm(texts: DataFrame) -> PpmModel:
-    """Count the context trie over one text column and prune it by share."""
-    rows = texts.mapInArrow(lambda it: _counted(it, byte_grams, "gram"), "gram long, n long")
-    grams = stored(rows.groupBy("gram").agg(F.sum("n").alias("n")), "lm_grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for n in range(1, ORDER + 2):
-        level = grams.groupBy(F.col("gram").bitwiseAND(F.lit(int(mask(n)))).alias("gram")).agg(F.sum("n").alias("n"))
-        found = level.where(F.col("n") >= total * MIN_CONTEXT_SHARE).toArrow()
-        keys = found["gram"].to_numpy().astype(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        levels.append((keys[order], found["n"].to_numpy().astype(float)[order]))
-    return PpmModel(levels)
+def _level(keys: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted n-grams and their counts, from those of longer grams."""
+    shorter, at = np.unique(keys & mask(n), return_inverse=True)
+    return shorter, np.bincount(at, weights=counts, minlength=len(shorter))
+
+
+def gram_probabilities(docs: DataFrame) -> DataFrame:
+    """Log probability of every n-gram of the texts under the training part.
+
+    ``docs`` has ``held_out`` and ``text``. Returns ``gram``, ``n`` (how often
+    it occurs in all texts) and ``value``. No context is left out: a part of
+    the trie holds all n-grams whose contexts end in the same SPLIT bytes, and
+    the n-grams up to that length are known to every part.
+    """
+    count = lambda texts: texts.select("text").mapInArrow(lambda it: _counted(it, byte_grams, "gram"), "gram long, n long")
+    rows = count(docs.where("NOT held_out")).withColumn("trained", F.col("n"))
+    rows = rows.unionByName(count(docs.where("held_out")).withColumn("trained", F.lit(0).cast("long")))
+    grams = stored(rows.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained")), "lm_grams")
+
+    short = grams.where("trained > 0").groupBy(F.col("gram").bitwiseAND(F.lit(int(mask(SPLIT)))).alias("gram"))
+    found = short.agg(F.sum("trained").alias("n")).toArrow()
+    keys, counts = found["gram"].to_numpy().astype(np.int64).view(np.uint64), found["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast([_level(keys, counts, n) for n in range(1, SPLIT + 1)])
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = pa.Table.from_batches(batches, schema) if (batches := list(batches)) else None
+        if part is None or not len(part):
+            return
+        keys, trained = part["gram"].to_numpy().view(np.uint64), part["trained"].to_numpy()
+        known = trained > 0
+        longer = [_level(keys[known], trained[known], n) for n in range(SPLIT + 1, ORDER + 2)]
+        values = PpmModel([*shared.value, *longer]).log_probabilities(keys)
+        yield from part.select(["gram", "n"]).append_column("value", pa.array(values)).to_batches(1 << 16)
+
+    schema = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("trained", pa.int64())])
+    context = F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(int(mask(SPLIT))))
+    parts = 1 + grams.count() // PART_GRAMS
+    return stored(grams.repartition(parts, context).mapInArrow(price, "gram long, n long, value double"), "lm_values")
 
 
 def words_and_end(block: Block) -> np.ndarray:
@@ -206,9 +242,14 @@ def score_documents(docs: DataFrame, held_out: Column, text_col: str = "text", i
     docs = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text")
     )
-    training = docs.where("NOT held_out").select("text")
-    ppm = docs.sparkSession.sparkContext.broadcast(fit_ppm(training))
+    grams = gram_probabilities(docs.select("held_out", "text"))
+    common = F.col("n") >= (grams.agg(F.sum("n")).first()[0] or 0) * MIN_GRAM_SHARE
+    found = grams.where(common).toArrow()
+    priced = docs.sparkSession.sparkContext.broadcast(
+        GramTable(found["gram"].to_numpy().astype(np.int64).view(np.uint64), found["value"].to_numpy().astype(float))
+    )
 
+    training = docs.where("NOT held_out").select("text")
     rows = training.mapInArrow(lambda it: _counted(it, words_and_end, "word"), "word long, n long")
     words = stored(rows.groupBy("word").agg(F.sum("n").alias("n")), "lm_words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("different")).first()
@@ -218,35 +259,43 @@ def score_documents(docs: DataFrame, held_out: Column, text_col: str = "text", i
     order = np.argsort(keys)
     known = docs.sparkSession.sparkContext.broadcast((keys[order], np.log10(found["n"].to_numpy()[order] + 1.0)))
 
+    def lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values[order].view(np.int64)))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, logs = known.value
         for batch in batches:
             for block in blocks(batch.column(2), lower=True):
                 n = len(block.bounds) - 1
-                sums = np.concatenate([[0.0], np.cumsum(ppm.value.log_probabilities(byte_grams(block)))])
+                grams = byte_grams(block)
+                values, there = priced.value.find(grams)
+                sums = np.concatenate([[0.0], np.cumsum(values)])
                 ends = block.bounds + np.arange(n + 1)
+                missing = np.flatnonzero(~there)
                 words, owner = words_and_end(block), np.concatenate([block.owners(), np.arange(n)])
                 at = _positions(keys, words)
                 seen, rare = at >= 0, at < 0
-                order = np.argsort(owner[rare], kind="stable")
-                cuts = np.searchsorted(owner[rare][order], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[block.rows.start : block.rows.stop],
                         batch.column(1)[block.rows.start : block.rows.stop],
                         pa.array(block.n_words + 1),
                         pa.array(np.bincount(owner[seen], minlength=n)),
-                        pa.array(np.bincount(owner[seen], weights=logs[at[seen]], minlength=n)),
-                        pa.array(np.diff(sums[ends]) / np.log(10)),
-                        pa.ListArray.from_arrays(pa.array(cuts), pa.array(words[rare][order].view(np.int64))),
+                        pa.array(np.bincount(owner[seen], weights=logs[at[seen]], minlength=n).astype(float)),
+                        pa.array(np.diff(sums[ends])),
+                        lists(words[rare], owner[rare], n),
+                        lists(grams[missing], np.searchsorted(ends, missing, "right") - 1, n),
                     ],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_sum", "score", "rare"],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_sum", "gram_sum", "rare", "rare_grams"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.mapInArrow(
         score,
-        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_sum double, score double, rare array<long>",
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_sum double, gram_sum double, "
+        "rare array<long>, rare_grams array<long>",
     )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "lm_scores")
     # Words never seen in training add nothing to either sum, so they may drop out.
@@ -256,13 +305,19 @@ def score_documents(docs: DataFrame, held_out: Column, text_col: str = "text", i
         .groupBy("row")
         .agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
     )
+    rest_grams = (
+        scored.select("row", F.explode("rare_grams").alias("gram"))
+        .join(grams.where(~common), "gram")
+        .groupBy("row")
+        .agg(F.sum("value").alias("rare_gram_sum"))
+    )
     base = F.col("base_sum") + F.coalesce("rare_sum", F.lit(0.0))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare", "rare_grams").join(rest, "row", "left").join(rest_grams, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
         (base - F.col("n_tokens") * float(np.log10(size["tokens"] + size["different"] + 1))).alias("base_score"),
-        "score",
+        ((F.col("gram_sum") + F.coalesce("rare_gram_sum", F.lit(0.0))) / float(np.log(10))).alias("score"),
     )

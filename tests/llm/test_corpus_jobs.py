@@ -5,10 +5,13 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, near_duplicates, sharding, url_filter
+from orderlens.llm import exact_dedup, lm_scores, near_duplicates, sharding, url_filter
+from orderlens.llm.words import blocks
 
 PROSE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen"
 
@@ -64,3 +67,26 @@ def test_url_rules_and_model(spark):
     assert (rows[40]["verdict"], rows[41]["verdict"]) == ("allow", "block")
     assert (rows[42]["host"], rows[42]["path"], rows[42]["rule"]) == ("a.bad.org", "", None)
     assert (rows[43]["host"], rows[44]["path"]) == ("", "")
+
+
+def test_scores_count_every_context_however_rare(spark, monkeypatch):
+    # Made-up texts: letters dealt at random, some of them held out.
+    random = np.random.default_rng(11)
+    texts = ["".join(random.choice(list("abcdé "), random.integers(0, 60))) for _ in range(60)] + [None, "", "zq" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    (known,) = blocks(pa.array([t for i, t in enumerate(texts) if i % 3]), lower=True)
+    grams = lm_scores.byte_grams(known)
+    levels = [np.unique(grams & lm_scores.mask(n), return_counts=True) for n in range(1, lm_scores.ORDER + 2)]
+    model = lm_scores.PpmModel([(keys, counts.astype(float)) for keys, counts in levels])
+    expected = []
+    for text in texts:
+        (block,) = blocks(pa.array([text], pa.string()), lower=True)
+        expected.append(model.log_probabilities(lm_scores.byte_grams(block)).sum() / np.log(10))
+    # As on a large corpus, single n-grams lie far below the share that is sent to all tasks.
+    for least in ("MIN_GRAM_SHARE", "MIN_CONTEXT_SHARE"):
+        monkeypatch.setattr(lm_scores, least, 2.0**-7, raising=False)
+    monkeypatch.setattr(lm_scores, "PART_GRAMS", 200, raising=False)
+    got = {r["doc_id"]: r["score"] for r in lm_scores.score_documents(docs, F.col("doc_id") % 3 == 0).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(expected)
+    untrained = lm_scores.score_documents(docs.where("doc_id = 1"), F.lit(True)).first()
+    assert untrained["score"] == pytest.approx(-(len(texts[1].encode()) + 1) * np.log10(256))

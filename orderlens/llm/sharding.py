@@ -1,10 +1,11 @@
 """Balanced sharding that keeps linked documents together.
 
-Label propagation under quotas: every document starts in a shard given by its
-hash. In each round the documents of a link group ask to move to the shard that
-holds most of the group, and requests are granted as far as that shard's quota
-has room. Documents without links then fill the shards up, so the counts of any
-two shards differ by one at most. Built-in functions only.
+Groups of linked documents are placed whole, the large ones first, each where it
+fits most closely. The many small ones are laid end to end and dealt to the
+room that is left. Only a group that fits no shard is spread over several, and at
+most one small group is divided at the end of each shard. Documents without
+links then fill the shards up, so the counts of any two shards differ by one at
+most. Built-in functions only.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.llm.frames import stored
 
-ROUNDS = 3
+#: A group with this part of a shard, or BLOCK_ROWS documents, is placed by itself.
+LARGE_PART = 64
 #: Rows that one task numbers at a time.
 BLOCK_ROWS = 200_000
 
@@ -28,32 +30,61 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [found.get(i, 0) for i in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, quota: int, round_number: int) -> DataFrame:
-    """One round: move documents to the shard that holds most of their group.
+def fit_groups(sizes: list[int], room: list[int]) -> list[list[tuple[int, int]]]:
+    """Shards and document counts for each group; takes the places from ``room``.
 
-    ``linked`` has ``link`` and ``shard``. Groups are first counted per shard,
-    so a group of any size is at most one row per shard when it is judged.
+    ``sizes`` must fall. A group goes to the fullest shard that can hold all of
+    it; if there is none, it fills up the emptiest ones.
     """
-    loads = _loads(linked, shards)
-    blocks = 1 + sum(loads) // BLOCK_ROWS
-    held = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-    target = held.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard")).alias("most"))
-    asking = held.join(target.select("link", F.col("most.shard").alias("target")), "link").where("shard != target")
-    block = F.pmod(F.xxhash64("link"), F.lit(blocks))
-    queue = Window.partitionBy("target", block).orderBy(F.xxhash64("link", "shard"), "link", "shard")
-    room = _pick([max(0, quota - n) for n in loads], F.col("target")) / blocks
-    before = F.sum("n").over(queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")
-    granted = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (room - before) / F.col("n")))
-    moves = asking.select("link", "shard", "target", granted.alias("granted")).where("granted > 0")
-    # A partly granted request moves the documents with the lowest hashes.
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(round_number)), F.lit(1 << 20)) / (1 << 20)
-    return linked.join(moves, ["link", "shard"], "left").select(
-        *(c for c in linked.columns if c != "shard"),
-        F.when(chance < F.col("granted"), F.col("target")).otherwise(F.col("shard")).alias("shard"),
-    )
-
-
-def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+    placed = []
+    for n in sizes:
+        fitting = [i for i, free in enumerate(room) if free >= n]
+        order = [min(fitting, key=room.__getitem__)] if fitting else sorted(range(len(room)), key=lambda i: -room[i])
+        parts = []
+        for i in order:
+            taken = min(n, room[i])
+            if taken:
+                parts.append((i, taken))
+                room[i] -= taken
+                n -= taken
+        placed.append(parts)
+    return placed
+
+
+def place_groups(groups: DataFrame, quotas: list[int]) -> DataFrame:
+    """Shards for every group of ``link`` and its size ``n``.
+
+    ``parts`` lists shards, each with the share of the group's documents up to
+    it. ``kind`` tells whole large groups (0), small ones (1) and spread ones (2)
+    apart, and ``at`` is the place of a small group in their row.
+    """
+    large = F.col("n") >= max(2, min(quotas[-1] // LARGE_PART, BLOCK_ROWS))
+    found = sorted(groups.where(large).collect(), key=lambda r: (-r["n"], r["link"]))
+    room, rows = list(quotas), []
+    for r, parts in zip(found, fit_groups([r["n"] for r in found], room)):
+        upto, shares = 0, []
+        for shard, n in parts:
+            upto += n
+            shares.append((upto / r["n"], shard))
+        rows.append((r["link"], 0 if len(parts) == 1 else 2, 0, shares))
+    link_type = groups.schema["link"].dataType.simpleString()
+    placed = groups.sparkSession.createDataFrame(rows, f"link {link_type}, kind int, at long, parts array<struct<upto: double, shard: int>>")
+
+    # Each stretch of the row is summed up by itself and begins where the one before ends.
+    small = groups.where(~large)
+    size = small.agg(F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum("n"), F.lit(0)).alias("docs")).first()
+    small = small.withColumn("stretch", F.pmod(F.xxhash64("link"), F.lit(1 + size["groups"] // BLOCK_ROWS)))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    begins = small.groupBy("stretch").agg(F.sum("n").alias("docs")).select("stretch", F.coalesce(F.sum("docs").over(earlier), F.lit(0)).alias("begin"))
+    before = F.sum("n").over(Window.partitionBy("stretch").orderBy("link").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")
+    small = small.withColumn("before", before).join(begins, "stretch").withColumn("at", F.col("begin") + F.col("before"))
+    edges = [sum(room[: i + 1]) * size["docs"] // max(1, sum(room)) for i in range(len(room) - 1)]
+    shard = sum((F.when(F.col("at") >= edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    whole = F.array(F.struct(F.lit(1.0).alias("upto"), shard.alias("shard")))
+    return placed.unionByName(small.select("link", F.lit(1).alias("kind"), "at", whole.alias("parts")))
+
+
+def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to documents with ``doc_id`` and ``link``.
 
     Documents with the same ``link`` are neighbours; a null link has none.
@@ -62,27 +93,25 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
     spread over several. Repeated rows get a slot each; an empty table gives an
     empty result.
     """
-    start = F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")
-    docs = docs.withColumn("shard", start)
-    groups = docs.where("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    docs = stored(
-        docs.join(groups.select("link", F.lit(True).alias("linked")), "link", "left").withColumn("linked", F.coalesce("linked", F.lit(False))),
-        "shard_start",
-    )
     total = docs.count()
     quotas = [total // shards + (i < total % shards) for i in range(shards)]
-    linked = docs.where("linked")
-    for k in range(rounds):
-        linked = stored(propagate(linked, shards, min(quotas), k), "shard_round")
-    docs = linked.unionByName(docs.where("NOT linked"))
+    groups = docs.where("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    placed = place_groups(stored(groups, "shard_groups"), quotas)
+    # A spread group deals its documents by their hashes.
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    dealt = F.element_at(F.filter("parts", lambda part: chance < part["upto"]), 1)["shard"]
+    start = F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")
 
-    # Number each shard's documents, linked ones first, in blocks of bounded size.
+    # Number each shard's documents in blocks of bounded size. Those that may best
+    # move on come last: spread groups, then documents without links.
     blocks = 1 + total // BLOCK_ROWS
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) + F.when(F.col("linked"), 0).otherwise(blocks))
+    block = F.when(F.col("kind") == 1, F.floor(F.col("at") / BLOCK_ROWS)).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    docs = docs.join(placed, "link", "left").withColumns({"shard": F.coalesce(dealt, start), "kind": F.coalesce("kind", F.lit(3))})
+    docs = stored(docs.withColumn("block", F.col("kind") * (blocks + 1) + block).drop("parts", "kind"), "shard_start")
     sizes = docs.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("skipped"))
-    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id", "link")) - 1
+    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("at", "doc_id", "link")) - 1
     docs = docs.withColumn("place", place).join(offsets, ["shard", "block"])
     rank = F.col("place") + F.col("skipped")
 
@@ -100,5 +129,5 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
         docs.withColumns({"rank": rank, "stays": stays, "moved": moved, "goal": goal})
         .withColumn("slot", F.when(F.col("stays"), F.col("rank")).otherwise(slot))
         .withColumn("shard", F.when(F.col("stays"), F.col("shard")).otherwise(F.col("goal")))
-        .drop("linked", "block", "place", "skipped", "rank", "stays", "moved", "goal")
+        .drop("at", "block", "place", "skipped", "rank", "stays", "moved", "goal")
     )

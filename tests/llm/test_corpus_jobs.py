@@ -56,6 +56,21 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
     assert sum(len(s) == 1 for s in shards.values()) >= 15  # of 20 groups of three
 
 
+@pytest.mark.parametrize("block_rows", [200_000, 50])
+def test_groups_stay_together_where_all_documents_are_linked(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(sharding, "BLOCK_ROWS", block_rows)
+    links = [i // 3 for i in range(2400)] + [-1] * 300 + [-2] * 900
+    got = sharding.balanced_shards(spark.createDataFrame(list(enumerate(links)), "doc_id long, link long"), 6).collect()
+    slots, shards = defaultdict(list), defaultdict(set)
+    for r in got:
+        slots[r["shard"]].append(r["slot"])
+        shards[r["link"]].add(r["shard"])
+    assert all(sorted(slots[i]) == list(range(600)) for i in range(6))
+    assert len(shards[-1]) == 1  # half a shard
+    assert len(shards[-2]) <= 3  # one and a half
+    assert sum(len(s) > 1 for link, s in shards.items() if link >= 0) <= 6  # of 800 groups of three
+
+
 def test_url_rules_and_model(spark):
     rules = [url_filter.UrlRule("org", "/", "allow"), url_filter.UrlRule("bad.org", "/x", "block")]
     urls = [f"http://good{i}.org/news/{i}" for i in range(20)] + [f"http://a.bad.org/x/pills{i}" for i in range(20)]

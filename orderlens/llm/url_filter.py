@@ -17,8 +17,8 @@ from orderlens.llm.frames import stored
 ORDER = 4
 #: Pseudo-count with which a context falls back on the next shorter one.
 SMOOTHING = 2.0
-#: A context is kept if it holds at least this share of the characters, so each
-#: order has 2**17 contexts at most and may be sent to every task.
+#: Windows with at least this share of the characters, 2**17 at most, are sent to
+#: every task; the others are joined.
 MIN_SHARE = 2.0**-17
 START, END = "\u0002", "\u0003"
 
@@ -59,22 +59,24 @@ def _windows(urls: DataFrame) -> DataFrame:
 
 
 def context_ratios(urls: DataFrame) -> DataFrame:
-    """Log ratio of accepted to rejected probability per character and context.
+    """Log ratio of accepted to rejected probability for every window of the URLs.
 
-    ``gram`` is a context of up to ORDER - 1 characters and its next character.
-    Each order is smoothed with the one below it.
+    ``gram`` is a context of ORDER - 1 characters and its next character, ``n``
+    how often it occurs. Each order is smoothed with the one below it, and the
+    longest context that was seen with the character counts.
     """
     sides = ("allow", "block")
     counts = stored(
-        _windows(urls.where("rule IS NOT NULL"))
+        _windows(urls.select("host", "path", "verdict"))
         .groupBy("gram")
-        .agg(*(F.count_if(F.col("verdict") == s).alias(s) for s in sides)),
+        .agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("verdict") == s).alias(s) for s in sides)),
         "url_grams",
     )
     total = counts.agg(*(F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in sides)).first()
-    levels, below = [], None
+    known, below = counts.where("allow + block > 0"), None
+    ratios, ratio = counts.select("gram", "n"), F.log("allow_p") - F.log("block_p")
     for n in range(1, ORDER + 1):
-        level = counts.groupBy(_last(F.col("gram"), n).alias("gram")).agg(*(F.sum(s).alias(s) for s in sides))
+        level = known.groupBy(_last(F.col("gram"), n).alias("gram")).agg(*(F.sum(s).alias(s) for s in sides))
         if below is None:
             seen = {s: F.lit(total[s]) for s in sides}
             prior = {s: F.lit(1 / 256) for s in sides}
@@ -86,14 +88,13 @@ def context_ratios(urls: DataFrame) -> DataFrame:
             level = level.join(shorter, _last(F.col("gram"), n - 1) == F.col("shorter"))
         level = level.select(
             "gram",
-            (F.col("allow") + F.col("block")).alias("n"),
             *(((F.col(s) + SMOOTHING * prior[s]) / (seen[s] + SMOOTHING)).alias(f"{s}_p") for s in sides),
         )
         below = stored(level, "url_contexts")
-        levels.append(below)
-    least = MIN_SHARE * (total["allow"] + total["block"])
-    ratio = F.log("allow_p") - F.log("block_p")
-    return [level.where(F.col("n") >= least).select(F.col("gram").alias(f"gram{n}"), ratio.alias(f"ratio{n}")) for n, level in enumerate(levels, 1)]
+        found = below.select(F.col("gram").alias(f"gram{n}"), ratio.alias(f"ratio{n}"))
+        ratios = ratios.join(found, _last(F.col("gram"), n) == F.col(f"gram{n}"), "left")
+    longest = F.coalesce(*(F.col(f"ratio{n}") for n in range(ORDER, 0, -1)), F.lit(0.0))
+    return stored(ratios.select("gram", "n", longest.alias("ratio")), "url_ratios")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", id_col: str = "page_id") -> DataFrame:
@@ -113,14 +114,14 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", id_
     urls = urls.withColumns({"rule": pick(lambda r: r.name), "verdict": pick(lambda r: r.verdict)})
     urls = stored(urls.withColumn("row", F.monotonically_increasing_id()), "urls")
 
-    scored = _windows(urls)
-    for n, level in enumerate(context_ratios(urls), 1):
-        scored = scored.join(F.broadcast(level), _last(F.col("gram"), n) == F.col(f"gram{n}"), "left")
-    # The longest known context of each character counts.
-    ratio = F.coalesce(*(F.col(f"ratio{n}") for n in range(ORDER, 0, -1)), F.lit(0.0))
-    scored = stored(
-        scored.groupBy("row", "page_id", "host", "path", "rule", "verdict").agg(F.avg(ratio).alias("score")), "url_scores"
-    )
+    ratios = context_ratios(urls)
+    common = F.col("n") >= MIN_SHARE * (ratios.agg(F.sum("n")).first()[0] or 0)
+    frequent = F.broadcast(ratios.where(common).select("gram", "ratio"))
+    windows = _windows(urls.select("row", "host", "path")).select("row", "gram")
+    rest = windows.join(frequent, "gram", "left_anti").join(ratios.where(~common).select("gram", "ratio"), "gram")
+    sums = [part.groupBy("row").agg(F.sum("ratio").alias("total"), F.count(F.lit(1)).alias("chars")) for part in (windows.join(frequent, "gram"), rest)]
+    scores = sums[0].unionByName(sums[1]).groupBy("row").agg((F.sum("total") / F.sum("chars")).alias("score"))
+    scored = stored(urls.join(scores, "row"), "url_scores")
     spread = {r["verdict"]: r for r in scored.where("rule IS NOT NULL").groupBy("verdict").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("sd")).collect()}
     if len(spread) < 2:
         modelled = F.lit("allow")

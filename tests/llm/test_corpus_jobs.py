@@ -105,3 +105,16 @@ def test_scores_count_every_context_however_rare(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == pytest.approx(expected)
     untrained = lm_scores.score_documents(docs.where("doc_id = 1"), F.lit(True)).first()
     assert untrained["score"] == pytest.approx(-(len(texts[1].encode()) + 1) * np.log10(256))
+
+
+def test_url_scores_count_every_context_however_rare(spark, monkeypatch):
+    rules = [url_filter.UrlRule("org", "/", "allow"), url_filter.UrlRule("com", "/", "block")]
+    urls = [f"http://site{i}.{end}/{word}/{i}" for i in range(30) for end, word in (("org", "news"), ("com", "pills"), ("net", "newpills"))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    scores = []
+    # On a large table most windows lie below the share that is sent to all tasks.
+    for least in (0.0, 2.0**-6, 1.0):
+        monkeypatch.setattr(url_filter, "MIN_SHARE", least)
+        scores.append({r["page_id"]: r["score"] for r in url_filter.judge_urls(pages, rules).collect()})
+    assert len(scores[0]) == len(urls)
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])

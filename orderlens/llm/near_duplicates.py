@@ -532,7 +532,7 @@ def near_duplicate_groups(
 
     large = sizes.where(F.col("members") > cell_documents)
     if not large.isEmpty():
-        links = _across_parts(members.where("parts > 1"), links)
+        links = _across_parts(members.where("parts > 1"), links, cell_documents)
     roots = connected(links)
     named = sets.join(roots, F.col("digest") == F.col("node"), "left").withColumn(
         "root", F.when(F.col("n") > 0, F.coalesce("root", "digest"))
@@ -543,29 +543,40 @@ def near_duplicate_groups(
     )
 
 
-def _across_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+def _across_parts(members: DataFrame, links: DataFrame, cell_documents: int) -> DataFrame:
     """Links between the parts of large cells.
 
     First one document of each cell is searched in all its parts, which joins
     the copies of one text. Then all documents outside their cell's largest
     group are searched in all parts; no link between two groups lacks such an
-    end.
+    end. The searching documents of a cell are split into blocks, so that a task
+    compares one block with one part, both of about ``cell_documents``.
     """
 
     def searched(asking: DataFrame) -> DataFrame:
-        everywhere = asking.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        asked = everywhere.select("cell", "part", "digest", F.lit(True).alias("asks"), "text")
-        rest = members.join(asking.select("cell", "digest"), ["cell", "digest"], "left_anti")
-        rest = rest.select("cell", "part", "digest", F.lit(False).alias("asks"), "text")
+        blocks = F.ceil(F.count(F.lit(1)) / cell_documents)
+        sizes = asking.groupBy("cell").agg(blocks.alias("blocks"))
+        block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
+        asking = asking.join(sizes, "cell").select("cell", "digest", block.alias("own"))
+        met = members.join(sizes, "cell").join(asking, ["cell", "digest"], "left")
+        asked = met.where("own IS NOT NULL").withColumn("block", F.col("own"))
+        asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        # Documents of other blocks are found in their own parts.
+        rest = met.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        rest = rest.where("own IS NULL OR own != block")
+        pair = (F.col("block") * F.col("parts") + F.col("part")).alias("part")
+        asked, rest = (
+            rows.select("cell", pair, "digest", F.lit(asks).alias("asks"), "text") for rows, asks in ((asked, True), (rest, False))
+        )
         return _cell_links(asked.unionByName(rest))
 
     names = members.select("cell", "digest", "parts")
     centres = names.groupBy("cell").agg(F.min("digest").alias("digest"))
-    links = stored(links.unionByName(searched(members.join(centres, ["cell", "digest"]))), "shingle_links")
+    links = stored(links.unionByName(searched(centres)), "shingle_links")
     grouped = names.join(connected(links), F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
     counts = grouped.groupBy("cell", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = counts.groupBy("cell").agg(F.max(F.struct("n", "root")).alias("top")).select("cell", F.col("top.root").alias("root"))
     outside = stored(grouped.join(largest, ["cell", "root"], "left_anti").select("cell", "digest"), "shingle_outside")
     if outside.isEmpty():
         return links
-    return stored(links.unionByName(searched(members.join(outside, ["cell", "digest"]))), "shingle_links")
+    return stored(links.unionByName(searched(outside)), "shingle_links")

@@ -57,3 +57,20 @@ def test_groups_are_the_same_with_cells_in_parts(spark):
     whole = groups()
     assert whole == groups(cell_documents=3)
     assert {r[2] for r in whole} == {0, 99}
+
+
+def test_no_task_holds_a_whole_cell_of_unlike_documents(spark, monkeypatch):
+    # Short pages of one shared line and two words of their own; the last five repeat others but for one word.
+    line = " ".join(f"w{i}" for i in range(12))
+    rows = [(i, f"{line} a{i} b{i}") for i in range(80)] + [(100 + i, f"{line} a{i} b{i} c{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    largest, links = [], nd._cell_links
+
+    def watched(members):
+        largest.append(max((r["count"] for r in members.groupBy("cell", "part").count().collect()), default=0))
+        return links(members)
+
+    monkeypatch.setattr(nd, "_cell_links", watched)
+    got = {r["doc_id"]: r["component_id"] for r in nd.near_duplicate_groups(docs, cell_documents=10).collect()}
+    assert got == {i: i for i in range(80)} | {100 + i: i for i in range(5)}
+    assert len(largest) == 3 and max(largest) <= 45

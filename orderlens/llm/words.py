@@ -104,8 +104,11 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds.astype(np.int64), np.frombuffer(data or b"", np.uint8)
 
 
-def blocks(column: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a text column into blocks of about ``size`` bytes with their words."""
+def blocks(column: pa.Array, lower: bool = False, size: int = BLOCK_BYTES, between: np.ndarray = SPACE) -> Iterator[Block]:
+    """Split a text column into blocks of about ``size`` bytes with their words.
+
+    ``between`` marks the byte values that stand between words.
+    """
     if not len(column):
         return
     bounds, data = texts_of(column)
@@ -116,7 +119,7 @@ def blocks(column: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> It
         if lower:
             part = LOWER[part]
         edges = bounds[row : stop + 1] - bounds[row]
-        inside = ~SPACE[part]
+        inside = ~between[part]
         before = np.zeros(len(part), bool)
         before[1:] = inside[:-1]
         inner = edges[:-1][edges[:-1] < len(part)]

@@ -148,3 +148,15 @@ def shingles(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
         held = k < counts[owner] if (counts < n).any() else slice(None)
         out[held] = mix(out[held] + words[at[held] + k] + np.uint64(k + 1)) if k else words[at[held]]
     return out, first
+
+
+def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` neighbouring words, from the words' hashes.
+
+    Runs go on from one document to the next; the caller leaves those out.
+    """
+    up, down = _Powers.upto(len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    count = max(0, len(words) - n + 1)
+    return mix((sums[n : n + count] - sums[:count]) * down[:count] + np.uint64(n))

@@ -1,8 +1,8 @@
 """The corpus operators as complete jobs over the tables of a data folder.
 
 Each job takes a Spark session and the folder that holds ``documents``,
-``labels`` and ``pages`` as Parquet tables, and returns one row per document,
-page or piece.
+``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet tables, and
+returns one row per document, page, piece or vector.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.llm import (
+    centroid_clusters,
+    decontamination,
     exact_dedup,
     lm_scores,
     near_duplicates,
@@ -127,3 +129,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts each document belongs to, and the one that stays."""
     groups = exact_dedup.exact_groups(_texts(spark, data_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One of eight clusters for every embedding vector."""
+    return centroid_clusters.cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and of which items."""
+    found = decontamination.find_passages(_texts(spark, data_dir), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

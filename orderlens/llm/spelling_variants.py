@@ -12,7 +12,6 @@ so very long words cost no more per letter than short ones.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,28 +22,29 @@ from pyspark.sql import DataFrame, functions as F
 from orderlens.llm.frames import stored
 from orderlens.llm.words import mix
 
-#: ASCII letters and the Latin letters U+00C0 to U+00FF, in lower-cased UTF-8.
-WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
-#: Bytes of a text searched at a time, and different words that a task keeps counting.
+#: Latin-1 bytes: letters in lower case (A-Z only), a blank for all other characters.
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
+#: Bytes of a text split at a time, and different words that a task keeps counting.
 STRETCH = 1 << 20
 KEPT_WORDS = 200_000
-#: Altered forms in one batch, apart from those of a single longer word.
-BATCH_FORMS = 1 << 19
+#: Altered forms held at a time, apart from those of a single longer word.
+HELD_FORMS = 1 << 19
+#: Bits of the sketch that tells which reduced forms can occur at all.
+SKETCH_BITS = 27
+#: Bits in one row of Spark's bitmap aggregate.
+ROW_BITS = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, A-Z as a-z, some at a time."""
-    text = text.lower()
+def words_of(text: str) -> Iterator[list[bytes]]:
+    """The words of a text in Latin-1, A-Z as a-z, some at a time."""
+    data = text.encode("latin-1", "replace").translate(LETTERS)
     start = 0
-    while start < len(text):
-        stop = start + STRETCH
-        while stop < len(text) and text[stop] & 0xC0 == 0x80:
-            stop += 1  # inside a character
-        if inside := WORD.match(text, stop):
-            stop = inside.end()
-        yield WORD.findall(text, start, stop)
+    while start < len(data):
+        stop = data.find(b" ", start + STRETCH)
+        stop = len(data) if stop < 0 else stop
+        yield data[start:stop].split()
         start = stop
 
 
@@ -59,13 +59,13 @@ def count_words(docs: DataFrame, shortest: int = 7, text_col: str = "text") -> D
         counts: Counter[bytes] = Counter()
 
         def result() -> pa.RecordBatch:
-            long = {text: n for w, n in counts.items() if len(w) >= shortest and len(text := w.decode()) >= shortest}
-            return pa.RecordBatch.from_arrays([pa.array(long, pa.string()), pa.array(long.values(), pa.int64())], names=["word", "n"])
+            words = pa.array([w.decode("latin-1") for w in counts], pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                for words in words_of((text.as_py() or "").encode()):
-                    counts.update(words)
+                for words in words_of(text.as_py() or ""):
+                    counts.update([w for w in words if len(w) >= shortest])
                     if len(counts) > KEPT_WORDS:
                         yield result()
                         counts.clear()
@@ -114,15 +114,32 @@ def altered_hashes(words: list[str], length: int, symbols: int) -> np.ndarray:
 
 
 def _equally_long(words: list[str], symbols: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Lengths, and the places of some words of that length, few enough for one batch."""
+    """Lengths, and the places of some words of that length, few enough to alter at once."""
     lengths = np.array([len(w) for w in words])
     for length in np.unique(lengths).tolist():
         places = np.flatnonzero(lengths == length)
-        step = max(1, BATCH_FORMS // (2 * (length + 1) * (symbols + 1)))
+        step = max(1, HELD_FORMS // (2 * (length + 1) * (symbols + 1)))
         for at in range(0, len(places), step):
             yield length, places[at : at + step]
 
 
+def _sketch(keys: DataFrame) -> np.ndarray:
+    """One bit for every value of the last ``SKETCH_BITS`` bits of ``key``, set where it
+    occurs. Its size is fixed, however many keys there are."""
+    place = F.col("key").bitwiseAND(F.lit((1 << SKETCH_BITS) - 1)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    sketch = np.zeros((1 << SKETCH_BITS) // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        at = (row["row"] - 1) * ROW_BITS // 8
+        sketch[at : at + ROW_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return sketch
+
+
+def _may_occur(keys: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64((1 << SKETCH_BITS) - 1)
+    return (sketch[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
+
+
 def near_words(words: DataFrame, symbols: int | None = None) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced character.
 
@@ -142,18 +159,24 @@ def near_words(words: DataFrame, symbols: int | None = None) -> DataFrame:
                 keys[places] = reduced_hashes([texts[i] for i in places], length, symbols)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], names=["word", "n", "key"])
 
+    reduced = words.select("word", "n").mapInArrow(reduce, "word string, n long, key long")
+    vocabulary = stored(reduced.withColumn("id", F.xxhash64("word")), "reduced_words")
+    # Most altered forms are no word's reduced form; they needn't be sent to the join.
+    sketch = words.sparkSession.sparkContext.broadcast(_sketch(vocabulary.select("key")))
+
     def alter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = batch.column("word").to_pylist(), batch.column("id").to_numpy()
             for length, places in _equally_long(texts, symbols):
-                keys = np.sort(altered_hashes([texts[i] for i in places], length, symbols), 1)
-                new = np.ones(keys.shape, bool)
-                new[:, 1:] = keys[:, 1:] != keys[:, :-1]
-                owners = np.repeat(ids[places], new.sum(1))
-                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(keys[new].view(np.int64))], names=["id", "key"])
+                keys = altered_hashes([texts[i] for i in places], length, symbols)
+                row, at = np.nonzero(_may_occur(keys, sketch.value))
+                found = keys[row, at]
+                order = np.lexsort((found, row))
+                row, found = row[order], found[order]
+                new = np.ones(len(row), bool)
+                new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[places[row[new]]]), pa.array(found[new].view(np.int64))], names=["id", "key"])
 
-    reduced = words.select("word", "n").mapInArrow(reduce, "word string, n long, key long")
-    vocabulary = stored(reduced.withColumn("id", F.xxhash64("word")), "reduced_words")
     altered = vocabulary.select("word", "id").mapInArrow(alter, "id long, key long")
     others = vocabulary.select("key", F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     met = altered.join(others, "key").where("id != near_id").select("id", "near", "near_n")

@@ -69,7 +69,7 @@ def test_any_number_of_symbols_finds_all_pairs(spark, texts, symbols):
 
 
 def test_texts_are_cut_between_words(monkeypatch):
-    text = ("aÀé bcd  éé" * 40 + "é" * 50 + " x").encode()
+    text = ("aÀé bcd  éé" * 40 + "é" * 50 + " x \u0142a")
     whole = [w for part in sv.words_of(text) for w in part]
     monkeypatch.setattr(sv, "STRETCH", 3)
     assert [w for part in sv.words_of(text) for w in part] == whole

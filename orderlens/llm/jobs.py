@@ -63,8 +63,7 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece pieces of every document, and whether decoding restores its text."""
-    model = tokenizer("piece_bpe_32k.model")
-    coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(_texts(spark, data_dir), model), model)
+    coded = sentence_pieces.encode_pieces(_texts(spark, data_dir), tokenizer("piece_bpe_32k.model"), decoded_col="decoded")
     return coded.select(
         "doc_id",
         (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"),

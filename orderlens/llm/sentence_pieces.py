@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from orderlens.llm.frames import with_batch_columns
@@ -27,8 +28,12 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
 #: Characters in one matrix of equally long words.
 MATRIX = 200_000
-#: Each worker remembers the pieces of so many different words.
-REMEMBERED = 1_000_000
+#: Longer words are searched in stretches of this length that overlap.
+STRETCH, OVERLAP = 512, 128
+#: Bytes that each worker may use to remember the pieces of words.
+REMEMBERED_BYTES = 64 << 20
+#: What a remembered word takes besides its characters and ids.
+ENTRY_BYTES = 220
 
 
 def _code_points(words: list[str], length: int) -> np.ndarray:
@@ -120,8 +125,9 @@ class Vocabulary:
             at = at[going]
         return result
 
-    def segment(self, words: list[str], length: int) -> list[bytes]:
-        """Piece ids of equally long words, as little-endian 32-bit integers."""
+    def _search(self, words: list[str], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of equally long words with the place where each ends, and where each
+        word's pieces begin. A character without a piece is piece -1."""
         codes = _code_points(words, length)
         n, reach = len(words), min(self.longest, length)
         sums = np.zeros((n, length + 1), np.uint64)
@@ -157,14 +163,68 @@ class Vocabulary:
         word, piece, end = (np.concatenate(x)[::-1] for x in zip(*steps))
         order = np.argsort(word, kind="stable")
         word, piece, end = word[order], piece[order].astype("<i4"), end[order]
-        cuts = np.searchsorted(word, np.arange(n + 1))
-        out = [piece[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        for w in np.unique(word[piece < 0]):
-            ids = []
-            for p, e in zip(piece[cuts[w] : cuts[w + 1]], end[cuts[w] : cuts[w + 1]]):
-                ids += [p] if p >= 0 else self.byte_ids[list(words[w][e - 1].encode())].tolist()
-            out[w] = np.array(ids, "<i4").tobytes()
-        return out
+        return piece, end, np.searchsorted(word, np.arange(n + 1))
+
+    def _search_long(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of a long word and where they end, searched in overlapping stretches.
+
+        Whether a border stands depends on the two pieces beside it alone. So where
+        two stretches share a piece, the pieces of one up to it and those of the
+        other after it make up the only segmentation of both.
+        """
+        length, overlap = STRETCH, OVERLAP
+        while length < len(word):
+            if found := self._search_stretches(word, length, overlap):
+                return found
+            length, overlap = 4 * length, 4 * overlap
+        pieces, ends, _ = self._search([word], len(word))
+        return pieces, ends
+
+    def _search_stretches(self, word: str, length: int, overlap: int) -> tuple[np.ndarray, np.ndarray] | None:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        start, rows = 0, MATRIX // length
+        while not parts or parts[-1][1][-1] < len(word):
+            group = [i for k in range(rows) if (i := start + k * (length - overlap)) + length <= len(word)] or [start]
+            pieces, ends, cuts = self._search([word[i : i + length] for i in group], min(length, len(word) - start))
+            for i, a, b in zip(group, cuts[:-1], cuts[1:]):
+                new = pieces[a:b], ends[a:b] + i
+                if parts:
+                    # A piece is told by its end and the end of the one before.
+                    before = parts[-1][1]
+                    _, left, right = np.intersect1d(before, new[1], return_indices=True)
+                    shared = np.flatnonzero((np.diff(left) == 1) & (np.diff(right) == 1)) + 1
+                    if not len(shared):
+                        # Repeated characters are merged in steps from the first one on:
+                        # begin again at a border, with few stretches.
+                        start, rows = int(before[max(0, np.searchsorted(before, i, "right") - 1)]), 1
+                        if start >= i:
+                            return None
+                        break
+                    parts[-1] = tuple(x[: left[shared[0]] + 1] for x in parts[-1])
+                    new = tuple(x[right[shared[0]] + 1 :] for x in new)
+                    if not len(new[0]):
+                        return None
+                parts.append(new)
+            else:
+                start, rows = group[-1] + length - overlap, min(2 * rows, MATRIX // length)
+        pieces, ends = (np.concatenate(x) for x in zip(*parts))
+        return pieces, ends
+
+    def segment(self, words: list[str], length: int) -> list[bytes]:
+        """Piece ids of equally long words, as little-endian 32-bit integers."""
+        if length > STRETCH:
+            found = [self._search_long(w) for w in words]
+        else:
+            pieces, ends, cuts = self._search(words, length)
+            found = [(pieces[a:b], ends[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        return [self._with_bytes(w, *f) if f[0].min() < 0 else f[0].tobytes() for w, f in zip(words, found)]
+
+    def _with_bytes(self, word: str, pieces: np.ndarray, ends: np.ndarray) -> bytes:
+        """Piece ids, with the pieces of its bytes for each character without a piece."""
+        ids: list[int] = []
+        for piece, end in zip(pieces.tolist(), ends.tolist()):
+            ids += [piece] if piece >= 0 else self.byte_ids[list(word[end - 1].encode())].tolist()
+        return np.array(ids, "<i4").tobytes()
 
 
 class PieceCodec:
@@ -173,13 +233,16 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self.vocabulary = Vocabulary(model)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     @staticmethod
     def words(text: str) -> list[str]:
         """The text's words, each standing for itself with one space before it;
-        further spaces belong to the word they precede."""
+        further spaces belong to the word they precede. The character that stands
+        for a space in the pieces is read as one."""
         words, spaces = [], ""
-        parts = text.split(" ")
+        parts = text.replace(SPACE, " ").split(" ")
         if "" not in parts:
             return parts
         for part in parts[:-1]:
@@ -190,20 +253,27 @@ class PieceCodec:
                 spaces += SPACE
         return [*words, spaces + parts[-1]]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.words(t) if t else [] for t in texts]
-        missing = set().union(*split).difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED:
-            self.known.clear()
-            missing = set().union(*split)
+    def _learn(self, words: set[str]) -> None:
+        """Find the pieces of all ``words`` not yet known. Once half of the memory is
+        full, only words that come again are taken over from it."""
+        missing = words.difference(self.known)
+        if self.known_bytes > REMEMBERED_BYTES // 2:
+            self.older, self.known, self.known_bytes, missing = self.known, {}, 0, words
+        found = {w: self.older[w] for w in missing if w in self.older}
         by_length: dict[int, list[str]] = {}
-        for word in missing:
+        for word in missing.difference(found):
             by_length.setdefault(len(word) + 1, []).append(word)
-        for length, words in by_length.items():
+        for length, group in by_length.items():
             step = max(1, MATRIX // length)
-            for at in range(0, len(words), step):
-                part = words[at : at + step]
-                self.known.update(zip(part, self.vocabulary.segment([SPACE + w for w in part], length)))
+            for at in range(0, len(group), step):
+                part = group[at : at + step]
+                found.update(zip(part, self.vocabulary.segment([SPACE + w for w in part], length)))
+        self.known.update(found)
+        self.known_bytes += sum(ENTRY_BYTES + 4 * len(w) + len(ids) for w, ids in found.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.words(t) if t else [] for t in texts]
+        self._learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
@@ -223,35 +293,50 @@ def codec_for(model: bytes) -> PieceCodec:
     return _codecs[key]
 
 
-def _slices(batch: pa.RecordBatch, name: str, size: int = 500) -> Iterator[list]:
-    column = batch.column(batch.schema.names.index(name))
+def _slices(column: pa.Array, size: int = 500) -> Iterator[list]:
     for at in range(0, len(column), size):
         yield column.slice(at, size).to_pylist()
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+def _broadcast(docs: DataFrame, model_file: str) -> Broadcast:
+    with open(model_file, "rb") as f:
+        return docs.sparkSession.sparkContext.broadcast(f.read())
+
+
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
     """Add ``piece_ids``, little-endian 32-bit integers in one binary value.
 
+    With ``decoded_col``, a column of that name gets the text these ids stand for.
+
     A null or empty text has no pieces. Characters without a piece become the
-    pieces of their bytes. Other columns pass through, except one of that name.
+    pieces of their bytes. The character U+2581 is encoded as a space, which is what
+    decoding gives for it. Long texts and long words are encoded whole, repeated
+    rows each, and an empty table gives an empty result. Other columns pass through,
+    except those with the new names.
     """
-    with open(model_file, "rb") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    model = _broadcast(docs, model_file)
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
         codec = codec_for(model.value)
-        return [pa.array([ids for texts in _slices(batch, text_col) for ids in codec.encode(texts)], pa.binary())]
+        ids, texts = [], []
+        for part in _slices(batch.column(text_col)):
+            coded = codec.encode(part)
+            ids.append(pa.array(coded, pa.binary()))
+            if decoded_col:
+                texts.append(pa.array(map(codec.decode, coded), pa.string()))
+        return [pa.concat_arrays(ids or [pa.array([], pa.binary())])] + (
+            [pa.concat_arrays(texts or [pa.array([], pa.string())])] if decoded_col else []
+        )
 
-    return with_batch_columns(docs, "piece_ids binary", encode)
+    return with_batch_columns(docs, "piece_ids binary" + (f", {decoded_col} string" if decoded_col else ""), encode)
 
 
 def decode_pieces(docs: DataFrame, model_file: str, text_col: str = "decoded") -> DataFrame:
     """Add the text that ``piece_ids`` stand for; null or no pieces give an empty text."""
-    with open(model_file, "rb") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    model = _broadcast(docs, model_file)
 
     def decode(batch: pa.RecordBatch) -> list[pa.Array]:
         codec = codec_for(model.value)
-        return [pa.array([codec.decode(ids or b"") for part in _slices(batch, "piece_ids") for ids in part], pa.string())]
+        return [pa.array([codec.decode(ids or b"") for part in _slices(batch.column("piece_ids")) for ids in part], pa.string())]
 
     return with_batch_columns(docs, f"{text_col} string", decode)

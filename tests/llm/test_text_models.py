@@ -4,6 +4,7 @@ made-up texts with odd cases: null, empty, white space only, repeats, very long.
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -62,6 +63,33 @@ def test_pieces_match_the_library_and_decode_to_the_text():
         assert codec.decode(ids) == text
 
 
+def test_piece_ids_equal_the_library_on_odd_and_long_texts():
+    import sentencepiece
+
+    path = vocabulary("piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        codec = sentence_pieces.PieceCodec(f.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    # Made-up texts of parts that are merged in different ways.
+    rng = random.Random(3)
+    parts = ["a", "the", "\u2581", " ", "  ", "=", "é", "かな", "漢", "\n", "😀", "ing", "12", "\u0301"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)]
+    texts += ["".join(rng.choice(parts) * rng.choice([1, 2, 300, 700]) for _ in range(8)) for _ in range(40)]
+    texts += ["x" + "=" * 5000, "".join(rng.choices("etaoinshrdlu", k=5000)), "ab" * 3000]
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(text), text[:100]
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        codec = sentence_pieces.PieceCodec(f.read())
+    texts = [f"word{i} and word{i % 7}" for i in range(200)]
+    expected = codec.encode(texts)
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED_BYTES", 2000)
+    assert [codec.encode([t])[0] for t in texts] == expected
+    assert len(codec.known) + len(codec.older) < 30
+
+
 def test_packed_pieces_restore_every_document():
     from tokenizers import Tokenizer
 

@@ -26,12 +26,14 @@ from orderlens.llm.frames import with_batch_columns
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
+#: Most substrings are no piece, which the first bits of their hashes tell.
+SIEVE_SHIFT = np.uint64(64 - 19)
 #: Characters in one matrix of equally long words.
 MATRIX = 200_000
 #: Longer words are searched in stretches of this length that overlap.
 STRETCH, OVERLAP = 512, 128
 #: Bytes that each worker may use to remember the pieces of words.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 256 << 20
 #: What a remembered word takes besides its characters and ids.
 ENTRY_BYTES = 220
 
@@ -73,6 +75,8 @@ class Vocabulary:
             self.lengths[ids] = length
         order = np.array(own)[np.argsort(self.hashes[own])]
         self.keys, self.ids = self.hashes[order], order
+        self.sieve = np.zeros(1 << (64 - int(SIEVE_SHIFT)), bool)
+        self.sieve[self.keys >> SIEVE_SHIFT] = True
         merged = sorted((i for i in own if len(names[i]) > 1), key=lambda i: (-spp.get_score(i), i))
         self.rank = np.full(n, -1, np.int64)
         self.rank[merged] = np.arange(len(merged))
@@ -98,8 +102,12 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece ids by hash, -1 where there is none."""
+        ids = np.full(hashes.shape, -1)
+        maybe = np.nonzero(self.sieve[hashes >> SIEVE_SHIFT])
+        hashes = hashes[maybe]
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], -1)
+        ids[maybe] = np.where(self.keys[at] == hashes, self.ids[at], -1)
+        return ids
 
     def stands(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the border between two neighbouring pieces survives merging.
@@ -214,10 +222,14 @@ class Vocabulary:
         """Piece ids of equally long words, as little-endian 32-bit integers."""
         if length > STRETCH:
             found = [self._search_long(w) for w in words]
-        else:
-            pieces, ends, cuts = self._search(words, length)
-            found = [(pieces[a:b], ends[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-        return [self._with_bytes(w, *f) if f[0].min() < 0 else f[0].tobytes() for w, f in zip(words, found)]
+            return [self._with_bytes(w, *f) if f[0].min() < 0 else f[0].tobytes() for w, f in zip(words, found)]
+        pieces, ends, cuts = self._search(words, length)
+        ids = pieces.tobytes()
+        out = [ids[a:b] for a, b in zip((4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist())]
+        for i in np.unique(np.searchsorted(cuts, np.flatnonzero(pieces < 0), "right") - 1).tolist():
+            part = slice(cuts[i], cuts[i + 1])
+            out[i] = self._with_bytes(words[i], pieces[part], ends[part])
+        return out
 
     def _with_bytes(self, word: str, pieces: np.ndarray, ends: np.ndarray) -> bytes:
         """Piece ids, with the pieces of its bytes for each character without a piece."""

@@ -2,142 +2,50 @@
 
 A target table holds one row per key. Loads are merged in load order: a row
 whose key is absent from the target is inserted, a row whose key is present
-changes nothing, and within one merge the row with the smallest ordering value
-(``ingest_seq``) wins. Because inserts never overwrite, merging several
-consecutive loads in one step gives the same target as merging them one at a
-time, so pending loads are merged in groups of ``loads_per_merge``.
-
-Storage is append-only Parquet under a state folder:
-
-- ``target/``: inserted rows, each tagged with the batch that inserted it;
-- ``commits/``: one row per committed batch with the last load it covers.
-
-A batch becomes visible only when its commit row is written. A merge stopped
-before its commit leaves invisible rows behind and the same loads are merged
-again on resume; loads before the last committed day are skipped, and
-replaying an already merged load inserts nothing because its keys are present.
+changes nothing, and within one merge the row that was loaded first wins. Because
+inserts never overwrite, merging several consecutive loads in one step gives the
+same target as merging them one at a time, so pending loads are merged in groups.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.dates import utc_date
-
-COMMITS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("last_load", T.DateType()),
-        T.StructField("n_loads", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-
-def load_day(loaded_at: str | Column = "loaded_at") -> Column:
-    """The load a row belongs to: the UTC day of its load timestamp (one
-    nightly extract per day)."""
-    return utc_date(loaded_at)
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from orderlens.sources.merged_loads import MergedLoads
 
+#: Rows of one load follow each other by ``ingest_seq``.
+LOAD_ORDER = ("loaded_at", "ingest_seq")
 
-def _day_start(day: dt.date) -> Column:
-    """The first instant of a UTC day; comparing it with a stored column reaches the scan."""
-    return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
 
-
-class FirstWinsMerge:
-    """A target table keyed by ``keys`` where the first loaded row of a key
+class FirstWinsMerge(MergedLoads):
+    """A target table keyed by ``keys`` where the first row of a key in ``order_by``
     wins. Keys compare null-safely: null equals null."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        state_dir: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order_by: str = "ingest_seq",
+        self, spark: SparkSession, state_dir: str, schema: T.StructType, keys: Sequence[str], order_by: Sequence[str] = LOAD_ORDER
     ):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, state_dir, schema)
         self.keys = list(keys)
-        self.order_by = order_by
-
-    def _path(self, name: str) -> str:
-        return f"{self.state_dir}/{name}"
-
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def commits(self) -> DataFrame:
-        return self._read("commits", COMMITS_SCHEMA)
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.StringType())])
+        self.order_by = list(order_by)
 
     def target(self) -> DataFrame:
-        """The current table: rows of committed batches only."""
-        rows = self._read("target", self._stored_schema())
-        committed = self.commits().select("batch_id")
-        return rows.join(committed, "batch_id", "left_semi").select(*self.schema.fieldNames())
-
-    def last_load(self):
-        """The last committed load day, or None."""
-        return self.commits().agg(F.max("last_load")).first()[0]
+        """The current table."""
+        return self.committed_rows()
 
-    def merge(self, rows: DataFrame, last_load=None, n_loads: int = 1) -> None:
+    def merge(self, rows: DataFrame, last_load: dt.date | None = None, n_loads: int = 1) -> None:
         """Merge ``rows`` (one or more whole loads) into the target and commit."""
-        batch = uuid.uuid4().hex
-        cols = self.schema.fieldNames()
-        w = Window.partitionBy(*self.keys).orderBy(F.col(self.order_by).asc())
-        firsts = rows.select(*cols).withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+        w = Window.partitionBy(*self.keys).orderBy(*self.order_by)
+        firsts = rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
         present = self.target().select(*self.keys)
-        new = firsts.join(present, _null_safe_on(firsts, present, self.keys), "left_anti")
-        new.select(*cols, F.lit(batch).alias("batch_id")).write.mode("append").parquet(self._path("target"))
-        commit = self.spark.createDataFrame(
-            [(batch, last_load, n_loads)], "batch_id string, last_load date, n_loads long"
-        ).withColumn("committed_at", F.current_timestamp())
-        # The commit: once this row is written, the batch is part of the target.
-        commit.coalesce(1).write.mode("append").parquet(self._path("commits"))
+        same_key = reduce(lambda a, b: a & b, (firsts[k].eqNullSafe(present[k]) for k in self.keys))
+        self.append(firsts.join(present, same_key, "left_anti"), last_load, n_loads)
 
     def merge_pending(self, rows: DataFrame, loads_per_merge: int = 31) -> int:
-        """Merge every load from the last committed day on, in load order,
-        ``loads_per_merge`` load days per step. Returns the number of merge steps.
-
-        The last committed day is read again, because a later load of the same
-        day may have arrived since; rows that are already there stay as they are.
-
-        Only the list of pending load days reaches the driver; its length is
-        bounded by the calendar, not by the data.
-        """
-        rows = rows.withColumn("_load", load_day("loaded_at"))
-        done = self.last_load()
-        if done is not None:
-            rows = rows.where(F.col("loaded_at") >= _day_start(done))
-        days = [r[0] for r in rows.select("_load").distinct().orderBy("_load").collect()]
-        steps = 0
-        for i in range(0, len(days), loads_per_merge):
-            chunk = days[i : i + loads_per_merge]
-            until = _day_start(chunk[-1] + dt.timedelta(days=1))
-            part = rows.where((F.col("loaded_at") >= _day_start(chunk[0])) & (F.col("loaded_at") < until))
-            self.merge(part.drop("_load"), last_load=chunk[-1], n_loads=len(chunk))
-            steps += 1
-        return steps
+        """Merge every load not yet committed; see ``merge_pending_with``."""
+        return self.merge_pending_with(self.merge, rows, loads_per_merge)

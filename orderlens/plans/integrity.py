@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import integrity
+from orderlens.operators import double_entries, integrity, outliers
 from orderlens.sources.catalog import write_table
 from orderlens.sources.tables import order_headers, order_lines
 
@@ -54,6 +54,16 @@ def monthly_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.monthly_mismatch_rate(*_inputs(spark, data_dir))
 
 
+def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of one customer and day with equal baskets under different ids."""
+    return double_entries.double_entered_orders(*_inputs(spark, data_dir))
+
+
+def line_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose quantity or price is ten times off what their product usually shows."""
+    return outliers.line_value_outliers(order_lines(spark, data_dir))
+
+
 def mismatch_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten mismatched records in load order."""
     return integrity.mismatch_sample(*_inputs(spark, data_dir))
@@ -123,3 +133,41 @@ SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS n_c
          AS mismatch_amount
 FROM order_headers o JOIN s ON s.order_id = o.order_id
 WHERE o.total_amount IS NOT NULL GROUP BY 1"""
+
+DOUBLE_ENTERED_ORDERS_SQL = """
+WITH counted AS (
+  SELECT DISTINCT order_id, item_id, lower(trim(product)) AS product, quantity, unit_price
+  FROM order_lines WHERE order_id IS NOT NULL
+), baskets AS (
+  SELECT order_id, list({'p': product, 'q': quantity, 'u': unit_price} ORDER BY product, quantity, unit_price) AS basket,
+         CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(38,2)) AS basket_value
+  FROM counted GROUP BY order_id
+), firsts AS (
+  SELECT order_id, customer_id, order_date FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1
+), orders AS (
+  SELECT order_id, customer_id, order_date, basket_value,
+         min(order_id) OVER same AS first_order_id, count(*) OVER same AS n_orders
+  FROM firsts JOIN baskets USING (order_id)
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  WINDOW same AS (PARTITION BY customer_id, order_date, basket)
+)
+SELECT order_id, customer_id, order_date, first_order_id, n_orders, basket_value FROM orders WHERE n_orders > 1"""
+
+LINE_VALUE_OUTLIERS_SQL = """
+WITH named AS (
+  SELECT *, lower(trim(product)) AS name FROM order_lines WHERE product IS NOT NULL
+), sorted AS (
+  SELECT name, list(quantity ORDER BY quantity) FILTER (WHERE quantity IS NOT NULL) AS q,
+         list(unit_price ORDER BY unit_price) FILTER (WHERE unit_price IS NOT NULL) AS p
+  FROM named GROUP BY name
+), usual AS (
+  SELECT name, q[(len(q) + 1) // 2] + q[len(q) // 2 + 1] AS q2, p[(len(p) + 1) // 2] + p[len(p) // 2 + 1] AS p2 FROM sorted
+), judged AS (
+  SELECT ingest_seq, item_id, order_id, product, quantity, unit_price,
+         CAST(q2 AS DOUBLE) / 2 AS usual_quantity, CAST(p2 AS DOUBLE) / 2 AS usual_price,
+         coalesce(q2 > 0 AND (2 * quantity >= 10 * q2 OR 20 * quantity <= q2), false) AS quantity_off,
+         coalesce(p2 > 0 AND (2 * unit_price >= 10 * p2 OR 20 * unit_price <= p2), false) AS price_off
+  FROM named JOIN usual USING (name)
+)
+SELECT * FROM judged WHERE quantity_off OR price_off"""

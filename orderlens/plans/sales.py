@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
 from orderlens.functions.money import MONEY_SUM
-from orderlens.operators import cleaning, integrity, metrics
+from orderlens.operators import as_reported, cleaning, integrity, metrics
 from orderlens.operators import timeseries as ts
 from orderlens.sources.tables import order_headers, order_lines
 
@@ -21,6 +21,11 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(order_headers(spark, data_dir))
 
 
+def monthly_revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved revenue of every month in every month-end report, as the data stood then."""
+    return as_reported.monthly_revenue_as_reported(*_inputs(spark, data_dir))
+
+
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of cleaned orders, every status."""
     return metrics.total_revenue(_cleaned(spark, data_dir))
@@ -336,3 +341,29 @@ SELECT coalesce(a.month, b.month) AS month, CAST(a.r AS DECIMAL(38,2)) AS revenu
        CAST(coalesce(a.r, 0) - coalesce(b.r, 0) AS DECIMAL(38,2)) AS inflation,
        CAST(coalesce(a.r, 0) - coalesce(b.r, 0) AS DOUBLE) / nullif(CAST(a.r AS DOUBLE), 0) AS inflation_share
 FROM a FULL JOIN b ON a.month = b.month"""
+
+MONTHLY_REVENUE_AS_REPORTED_SQL = """
+WITH headers AS (
+  SELECT *, CAST(timezone('UTC', loaded_at) AS DATE) AS loaded FROM order_headers
+), items AS (
+  SELECT *, CAST(timezone('UTC', loaded_at) AS DATE) AS loaded FROM order_lines
+), span AS (
+  SELECT min(loaded) AS first, max(loaded) AS last FROM (SELECT loaded FROM headers UNION ALL SELECT loaded FROM items)
+), reports AS (
+  SELECT last_day(CAST(m AS DATE)) AS report_date
+  FROM span, generate_series(CAST(date_trunc('month', first) AS TIMESTAMP), CAST(last AS TIMESTAMP), INTERVAL 1 MONTH) AS t(m)
+), latest AS (
+  SELECT report_date, order_id, status, order_date FROM reports JOIN headers ON loaded <= report_date
+  QUALIFY row_number() OVER (PARTITION BY report_date, order_id ORDER BY loaded_at DESC, ingest_seq DESC) = 1
+), amounts AS (
+  SELECT report_date, order_id, coalesce(sum(quantity * unit_price), 0) AS amount
+  FROM reports JOIN items ON loaded <= report_date GROUP BY ALL
+), figures AS (
+  SELECT report_date, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_orders,
+         CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+  FROM latest JOIN amounts USING (report_date, order_id)
+  WHERE status = 'aprovado' AND order_date IS NOT NULL GROUP BY ALL
+)
+SELECT f.report_date, f.month, f.n_orders, f.revenue, CAST(f.revenue - coalesce(p.revenue, 0) AS DECIMAL(38,2)) AS change
+FROM figures f LEFT JOIN figures p
+  ON p.month = f.month AND p.report_date = last_day(CAST(date_trunc('month', f.report_date) - INTERVAL 1 DAY AS DATE))"""

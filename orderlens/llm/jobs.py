@@ -102,13 +102,9 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard and slot for every document; equal texts are linked."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = _texts(spark, data_dir).select(
-        "doc_id",
-        (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("link"),
-    )
-    placed = sharding.balanced_shards(docs, DOCUMENT_SHARDS)
+    docs = _texts(spark, data_dir)
+    sized = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.balanced_shards(sized, docs.select("doc_id", F.xxhash64(text).alias("link")), DOCUMENT_SHARDS)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -45,7 +45,8 @@ def test_near_duplicate_groups(docs, spark):
 
 def test_shards_are_even_and_keep_small_groups_together(spark):
     rows = [(i, i // 3 if i < 60 else (999 if i < 130 else None)) for i in range(205)]
-    got = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, link long"), 4).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, link long")
+    got = sharding.balanced_shards(docs, docs, 4).collect()
     slots, shards = defaultdict(list), defaultdict(set)
     for r in got:
         slots[r["shard"]].append(r["slot"])
@@ -60,7 +61,8 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
 def test_groups_stay_together_where_all_documents_are_linked(spark, monkeypatch, block_rows):
     monkeypatch.setattr(sharding, "BLOCK_ROWS", block_rows)
     links = [i // 3 for i in range(2400)] + [-1] * 300 + [-2] * 900
-    got = sharding.balanced_shards(spark.createDataFrame(list(enumerate(links)), "doc_id long, link long"), 6).collect()
+    docs = spark.createDataFrame(list(enumerate(links)), "doc_id long, link long")
+    got = sharding.balanced_shards(docs, docs, 6).collect()
     slots, shards = defaultdict(list), defaultdict(set)
     for r in got:
         slots[r["shard"]].append(r["slot"])
@@ -71,6 +73,30 @@ def test_groups_stay_together_where_all_documents_are_linked(spark, monkeypatch,
     assert sum(len(s) > 1 for link, s in shards.items() if link >= 0) <= 6  # of 800 groups of three
 
 
+def test_documents_move_towards_those_they_share_any_link_with(spark):
+    # Made-up columns with the names of the results; a pair table is a link for each pair.
+    docs = spark.createDataFrame([(i, "x", i, 5) for i in range(400)] + [(None, "y", 0, 0), (7, "again", 7, 5)], "doc_id int, link string, row int, slot int")
+    pairs = [(i, i + 1) for i in range(0, 120) if i % 4 != 3] + [(200, 201)]
+    links = [(d, f"pair {a}") for a, b in pairs for d in (a, b)] + [(None, "pair 0"), (9999, "pair 0"), (300, "alone"), (301, None)]
+    rows = sharding.balanced_shards(docs, spark.createDataFrame(links, "doc_id int, link string"), 5)
+    assert rows.columns == ["doc_id", "link", "row", "shard", "slot"]
+    got = rows.collect()
+    shard = {r["doc_id"]: r["shard"] for r in got if r["link"] == "x"}
+    assert sorted(r["slot"] for r in got if r["shard"] == 0) == list(range(81))
+    assert sum(shard[a] != shard[b] for a, b in pairs) <= 35  # of 91; 73 by chance
+    assert sharding.balanced_shards(docs.limit(0), docs.limit(0), 5).count() == 0
+
+
+def test_cut_pairs_never_rise(spark):
+    # A made-up graph in which documents pull each other in several directions.
+    rng = random.Random(4)
+    rows = [(i, rng.randrange(60), rng.randrange(6), k == 0) for i in range(300) for k in range(3)]
+    members = spark.createDataFrame(rows, "row long, link long, shard int, first boolean").selectExpr("*", "15L AS size")
+    placed, cuts = sharding.propagate(members, [50] * 6)
+    assert len(cuts) > 1 and cuts == sorted(cuts, reverse=True)
+    assert placed.groupBy("row").count().count() == 300
+
+
 def test_url_rules_and_model(spark):
     rules = [url_filter.UrlRule("org", "/", "allow"), url_filter.UrlRule("bad.org", "/x", "block")]
     urls = [f"http://good{i}.org/news/{i}" for i in range(20)] + [f"http://a.bad.org/x/pills{i}" for i in range(20)]

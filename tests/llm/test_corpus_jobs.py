@@ -3,6 +3,7 @@ repeated rows and clashing column names."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np

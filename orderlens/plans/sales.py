@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
 from orderlens.functions.money import MONEY_SUM
-from orderlens.operators import as_reported, cleaning, integrity, metrics
+from orderlens.operators import as_reported, cleaning, integrity, metrics, prices, spellings
 from orderlens.operators import timeseries as ts
 from orderlens.sources.tables import order_headers, order_lines
 
@@ -26,6 +26,16 @@ def monthly_revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame
     return as_reported.monthly_revenue_as_reported(*_inputs(spark, data_dir))
 
 
+def price_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with the price its product last sold at before."""
+    return prices.price_in_effect(*_inputs(spark, data_dir))
+
+
+def product_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of product spellings that may mean one product."""
+    return spellings.product_spelling_groups(order_lines(spark, data_dir))
+
+
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of cleaned orders, every status."""
     return metrics.total_revenue(_cleaned(spark, data_dir))
@@ -367,3 +377,20 @@ WITH headers AS (
 SELECT f.report_date, f.month, f.n_orders, f.revenue, CAST(f.revenue - coalesce(p.revenue, 0) AS DECIMAL(38,2)) AS change
 FROM figures f LEFT JOIN figures p
   ON p.month = f.month AND p.report_date = last_day(CAST(date_trunc('month', f.report_date) - INTERVAL 1 DAY AS DATE))"""
+
+PRICE_IN_EFFECT_SQL = """
+WITH dates AS (
+  SELECT order_id, min(order_date) AS sale_date FROM order_headers GROUP BY order_id
+), named AS (
+  SELECT l.*, d.sale_date, CASE WHEN d.sale_date IS NOT NULL THEN lower(trim(product)) END AS name
+  FROM order_lines l LEFT JOIN dates d USING (order_id)
+), found AS (
+  SELECT *, last_value(CASE WHEN unit_price > 0 THEN {'p': unit_price, 'd': sale_date} END IGNORE NULLS) OVER (
+    PARTITION BY name ORDER BY sale_date, ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+  FROM named
+)
+SELECT ingest_seq, sale_date, unit_price,
+       CASE WHEN name IS NOT NULL THEN previous.p END AS previous_price,
+       CASE WHEN name IS NOT NULL THEN previous.d END AS previous_date,
+       coalesce(unit_price, CASE WHEN name IS NOT NULL THEN previous.p END) AS price_used
+FROM found"""

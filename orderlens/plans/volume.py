@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import loads
+from orderlens.operators import breaks, loads
 from orderlens.operators import timeseries as ts
-from orderlens.sources.tables import order_headers
+from orderlens.sources.tables import order_headers, order_lines
 
 
 def anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,11 @@ def redated_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.redated_order_recovery(order_headers(spark, data_dir))
 
 
+def volume_break_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category's order volume jumped to a new level."""
+    return breaks.volume_break_dates(order_headers(spark, data_dir), order_lines(spark, data_dir))
+
+
 def missing_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days inside the load-date range on which nothing was loaded."""
     return loads.missing_load_days(order_headers(spark, data_dir))

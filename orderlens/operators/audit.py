@@ -73,6 +73,11 @@ def _finding(check: str, subject: Column, severity: Column, n: Column) -> list[C
     return [F.lit(check).alias("check"), subject.alias("subject"), severity.alias("severity"), n.cast("bigint").alias("n")]
 
 
+def _from_one_row(figures: DataFrame, *findings: Column) -> DataFrame:
+    """Findings as rows, from columns of a single row; null ones are left out."""
+    return figures.select(F.explode(F.array_compact(F.array(*findings))).alias("finding")).select("finding.*")
+
+
 def _table_nulls_and_duplicates(df: DataFrame, table: str, columns: Sequence[str], key: str) -> DataFrame:
     # One aggregate per table gives both the null findings and the duplicate
     # finding.
@@ -81,16 +86,10 @@ def _table_nulls_and_duplicates(df: DataFrame, table: str, columns: Sequence[str
         (F.count_distinct(key) + F.coalesce(F.max(F.when(F.col(key).isNull(), 1)), F.lit(0))).alias("_keys"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
     )
-    long = wide.unpivot(["_rows", "_keys"], list(columns), "column_name", "n_null")
-    nulls = long.where(F.col("n_null") > 0).select(
-        *_finding("nulls", F.concat(F.lit(table + "."), F.col("column_name")), F.lit("error"), F.col("n_null"))
-    )
-    none = wide.where(F.greatest(*[F.col(c) for c in columns]) == 0).select(
-        *_finding("nulls", F.lit(table), F.lit("ok"), F.lit(0))
-    )
+    nulls = [F.when(F.col(c) > 0, F.struct(*_finding("nulls", F.lit(f"{table}.{c}"), F.lit("error"), F.col(c)))) for c in columns]
+    none = F.when(F.greatest(*columns) == 0, F.struct(*_finding("nulls", F.lit(table), F.lit("ok"), F.lit(0))))
     dup_n = F.col("_rows") - F.col("_keys")
-    dups = wide.select(*_finding("duplicates", F.lit(table), _grade(dup_n, "error"), dup_n))
-    return nulls.unionByName(none).unionByName(dups)
+    return _from_one_row(wide, *nulls, none, F.struct(*_finding("duplicates", F.lit(table), _grade(dup_n, "error"), dup_n)))
 
 
 def quality_audit_report(
@@ -133,10 +132,13 @@ def quality_audit_report(
     )
     parts += [flagged, quiet]
 
-    c = consistency_counts(orders, lines, tol)
-    parts.append(c.select(*_finding("orphan_items", F.lit(lines_name), _grade(F.col("n_orphan_ids"), "error"), F.col("n_orphan_ids"))))
-    parts.append(c.select(*_finding("orders_without_items", F.lit(orders_name), _grade(F.col("n_itemless_ids"), "warning"), F.col("n_itemless_ids"))))
-    parts.append(c.select(*_finding("total_mismatch", F.lit(orders_name), _grade(F.col("n_mismatch"), "warning"), F.col("n_mismatch"))))
+    across = [
+        ("orphan_items", lines_name, "error", "n_orphan_ids"),
+        ("orders_without_items", orders_name, "warning", "n_itemless_ids"),
+        ("total_mismatch", orders_name, "warning", "n_mismatch"),
+    ]
+    findings = [F.struct(*_finding(check, F.lit(name), _grade(F.col(n), bad), F.col(n))) for check, name, bad, n in across]
+    parts.append(_from_one_row(consistency_counts(orders, lines, tol), *findings))
 
     out = parts[0]
     for p in parts[1:]:

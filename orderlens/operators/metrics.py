@@ -328,27 +328,29 @@ def category_decline(orders: DataFrame, lines: DataFrame, status: str = APPROVED
 
     Revenue per (month, category) comes from dated approved corrected rows
     joined to their lines. A category without sales in a month counts as 0
-    there, so a decline is either a cell that sold less than the month before,
-    or a category that sold the month before and nothing now. Both come from
-    one full outer join of each month's cells with the previous month's cells,
-    restricted to months that have sales; no month × category grid is built.
+    there. Each month's revenue is added to its own change and taken from the next
+    month's, so a decline to nothing shows without a month × category grid. Months
+    are those with any sale, also of lines without a category.
     decline_rank = 1 + number of categories that month with a smaller delta.
 
     Columns: month, category, delta, decline_rank.
     """
     c = _approved_tuples(orders, status).where(F.col("order_date").isNotNull())
-    j = c.join(order_category_totals(lines).where(F.col("category").isNotNull()), "order_id")
-    rev = j.groupBy(month_start("order_date").alias("month"), "category").agg(
-        F.coalesce(F.sum("items_amount"), F.lit(0)).alias("revenue")
-    )
-    prev = rev.select(F.add_months("month", 1).alias("month"), "category", F.col("revenue").alias("prev_revenue"))
-    months = rev.select("month").distinct()
-    first_month = F.min("month").over(Window.partitionBy())
-    bounded = months.withColumn("_first", first_month).where(F.col("month") > F.col("_first")).select("month")
-    cells = rev.join(prev, ["month", "category"], "full_outer").join(bounded, "month", "left_semi")
-    delta = (F.coalesce("revenue", F.lit(0)) - F.coalesce("prev_revenue", F.lit(0))).cast(MONEY_SUM)
-    d = cells.withColumn("delta", delta).where(F.col("delta") < 0)
-    rank = F.rank().over(Window.partitionBy("month").orderBy("delta")).cast("int")
+    revenue = c.join(order_category_totals(lines), "order_id").groupBy(month_start("order_date").alias("month"), "category").agg(
+        F.coalesce(F.sum("items_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue")
+    )
+    own = F.struct("month", F.col("revenue").alias("change"), F.lit(True).alias("sold"))
+    following = F.struct(
+        F.add_months("month", 1).alias("month"), (-F.col("revenue")).cast(MONEY_SUM).alias("change"), F.lit(False).alias("sold")
+    )
+    changes = revenue.select("category", F.explode(F.array(own, following)).alias("part")).groupBy("part.month", "category").agg(
+        F.sum("part.change").cast(MONEY_SUM).alias("delta"), F.max("part.sold").alias("sold")
+    )
+    # From here on there is one row per month and category.
+    in_month = Window.partitionBy("month")
+    judged = changes.withColumn("sold", F.max("sold").over(in_month)).withColumn("first", F.min("month").over(Window.partitionBy()))
+    d = judged.where("sold AND month > first AND category IS NOT NULL AND delta < 0")
+    rank = F.rank().over(in_month.orderBy("delta")).cast("int")
     return d.select("month", "category", "delta", rank.alias("decline_rank"))
 
 

@@ -253,11 +253,11 @@ r AS (
   SELECT CAST(date_trunc('month', v.order_date) AS DATE) AS month, i.category,
          coalesce(sum(i.quantity * i.unit_price), 0) AS revenue
   FROM v JOIN order_lines i ON i.order_id = v.order_id
-  WHERE v.order_date IS NOT NULL AND i.category IS NOT NULL GROUP BY 1, 2
+  WHERE v.order_date IS NOT NULL GROUP BY 1, 2
 ),
 g AS (
   SELECT ms.month, cs.category, coalesce(r.revenue, 0) AS revenue
-  FROM (SELECT DISTINCT month FROM r) ms CROSS JOIN (SELECT DISTINCT category FROM r) cs
+  FROM (SELECT DISTINCT month FROM r) ms CROSS JOIN (SELECT DISTINCT category FROM r WHERE category IS NOT NULL) cs
   LEFT JOIN r ON r.month = ms.month AND r.category = cs.category
 ),
 d AS (

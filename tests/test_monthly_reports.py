@@ -90,3 +90,14 @@ def test_forecast_does_not_learn_from_failed_loads(spark):
     assert got[3]["judgement"] == "no_forecast"
     assert (got[6]["judgement"], got[7]["judgement"]) == ("below_expected", "below_expected")
     assert got[7]["history_months"] == 5 and got[7]["expected"] == pytest.approx(got[6]["expected"], rel=0.02)
+
+
+def test_category_falls_to_nothing_in_a_month_of_unnamed_lines(spark):
+    # Made-up sales: all of February's lines lack a category, and March has no sales.
+    orders = orders_of(spark, [(1, JAN, "aprovado"), (2, FEB, "aprovado"), (4, dt.date(2025, 4, 1), "aprovado"), (5, MAY, "aprovado")])
+    lines = [(1, "a", "10.00"), (1, "b", "4.00"), (2, None, "1.00"), (4, "a", "3.00"), (5, "a", "2.00"), (5, "b", "1.00")]
+    rows = [(n, i, "p", c, 1, D(u), LOAD, n) for n, (i, c, u) in enumerate(lines)]
+    got = metrics.category_decline(orders, spark.createDataFrame(rows, ORDER_LINES_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == [
+        (FEB, "a", D("-10.00"), 1), (FEB, "b", D("-4.00"), 2), (MAY, "a", D("-1.00"), 1),
+    ]

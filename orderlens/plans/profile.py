@@ -186,11 +186,6 @@ SELECT table_name, column_name, n_null, CAST(n_null AS DOUBLE) / r * 100.0 AS pc
 
 NULL_AMOUNT_COUNT_SQL = "SELECT count(*) AS n_null FROM order_headers WHERE total_amount IS NULL"
 
-NULL_KEY_COLUMNS_SQL = """SELECT count(*) FILTER (WHERE customer_id IS NULL) AS n_null_customer,
-       count(*) FILTER (WHERE order_date IS NULL) AS n_null_date,
-       count(*) FILTER (WHERE status IS NULL) AS n_null_status
-FROM order_headers"""
-
 DUPLICATE_ROW_COUNTS_SQL = """
 SELECT 'order_headers' AS table_name,
        count(*) - count(DISTINCT order_id) - CASE WHEN count(*) FILTER (WHERE order_id IS NULL) > 0 THEN 1 ELSE 0 END

@@ -209,11 +209,6 @@ MONTHLY_ORDER_COUNT_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_orders
 FROM order_headers GROUP BY 1"""
 
-MONTHLY_CANCELLATION_RATE_SQL = """
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
-       CAST(count(*) FILTER (WHERE status = 'cancelado') AS DOUBLE) / count(*) AS rate
-FROM order_headers GROUP BY 1"""
-
 DASHBOARD_KPIS_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, false AS is_total,
        CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue, count(*) AS n_orders,

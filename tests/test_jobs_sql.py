@@ -19,7 +19,7 @@ CASES = (
         [
             "filter_status", "filter_month", "dedup_keep_first", "drop_null_amount", "line_subtotal",
             "row_counts", "schema_profile", "null_counts", "null_report", "null_amount_count",
-            "null_key_columns", "duplicate_row_counts", "duplicate_excess", "duplicate_keys",
+            "duplicate_row_counts", "duplicate_excess", "duplicate_keys",
             "duplicate_conflicts", "distinct_status", "status_value_variants", "category_value_variants", "dataset_summary",
             "preview", "sorted_result",
         ],
@@ -35,7 +35,7 @@ CASES = (
         sales,
         [
             "total_revenue", "status_counts", "product_units", "revenue_by_month_number",
-            "monthly_orders_revenue", "monthly_order_count", "monthly_cancellation_rate",
+            "monthly_orders_revenue", "monthly_order_count",
             "dashboard_kpis",
             "status_rates", "price_volume_diagnosis", "category_decline",
         ],

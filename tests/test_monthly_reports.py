@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from orderlens.operators import audit, loads, metrics
+from orderlens.operators import audit, loads, metrics, profiling
 from orderlens.operators import timeseries as ts
 from orderlens.sources.extracts import ExtractStore
 from orderlens.sources.tables import ORDER_HEADERS_SCHEMA, ORDER_LINES_SCHEMA
@@ -101,3 +101,11 @@ def test_category_falls_to_nothing_in_a_month_of_unnamed_lines(spark):
     assert sorted(map(tuple, got.collect())) == [
         (FEB, "a", D("-10.00"), 1), (FEB, "b", D("-4.00"), 2), (MAY, "a", D("-1.00"), 1),
     ]
+
+
+def test_cancellation_rate_and_null_keys(spark):
+    rows = [(1, JAN, "cancelado"), (1, JAN, "cancelado"), (2, JAN, " cancelado"), (3, JAN, None), (4, FEB, "x"), (5, None, "cancelado")]
+    orders = orders_of(spark, rows)
+    assert {tuple(r) for r in metrics.monthly_cancellation_rate(orders).collect()} == {(JAN, 0.5), (FEB, 0.0), (None, 1.0)}
+    no_customer = orders.unionByName(orders.where("order_id = 4").selectExpr("* EXCEPT (customer_id)", "CAST(NULL AS BIGINT) AS customer_id"))
+    assert [tuple(r) for r in profiling.null_key_columns(no_customer).collect()] == [(1, 1, 1)]

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import composed_text
-from orderlens.session import new_run_folder
-
-
-def _stored(df: DataFrame, job: str) -> DataFrame:
-    """Write an intermediate result to the shared folder and read it back."""
-    path = new_run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from orderlens.sources.catalog import stored_rows
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
@@ -41,13 +34,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     In each round a text takes the smallest main text among its neighbours, then that
     one's own; ends when nothing changes.
     """
-    both = _stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "spelling_links")
-    found = _stored(both.groupBy(F.col("a").alias("form")).agg(F.least(F.min("b"), F.first("a")).alias("main")), "spelling_groups")
+    both = stored_rows(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "spelling_links")
+    found = stored_rows(both.groupBy(F.col("a").alias("form")).agg(F.least(F.min("b"), F.first("a")).alias("main")), "spelling_groups")
     while True:
         near = both.join(found.select(F.col("form").alias("b"), "main"), "b").groupBy(F.col("a").alias("form")).agg(F.min("main").alias("near"))
         nearer = found.join(near, "form").select("form", F.col("main").alias("old"), F.least("main", "near").alias("step"))
         onward = found.select(F.col("form").alias("step"), F.col("main").alias("next"))
-        following = _stored(nearer.join(onward, "step").select("form", "old", F.least("step", "next").alias("main")), "spelling_groups")
+        following = stored_rows(nearer.join(onward, "step").select("form", "old", F.least("step", "next").alias("main")), "spelling_groups")
         found = following.select("form", "main")
         if following.where("old != main").isEmpty():
             return found
@@ -63,7 +56,7 @@ def product_spelling_groups(lines: DataFrame) -> DataFrame:
     n_spellings. Spellings without another one are left out.
     """
     counts = lines.where("product IS NOT NULL").groupBy("product").agg(F.count(F.lit(1)).alias("n_lines"))
-    spelt = _stored(counts.withColumn("form", composed_text("product")), "product_spellings")
+    spelt = stored_rows(counts.withColumn("form", composed_text("product")), "product_spellings")
     groups = connected_groups(one_edit_links(spelt.select("form").distinct()))
     members = spelt.join(groups, "form", "left").withColumn("group", F.coalesce("main", "form"))
     mains = members.groupBy("group").agg(

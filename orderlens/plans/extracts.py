@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import audit
+from orderlens.operators import audit, monthly_report
 from orderlens.sources import extracts
 from orderlens.sources.catalog import write_table
 from orderlens.sources.tables import ORDER_FILES, order_files, table_path
@@ -48,6 +48,20 @@ def extract_quality_audit(spark: SparkSession, data_dir: str, table_name: str =
     return write_table(spark, report, table_name)
 
 
+def audited_monthly_report(
+    spark: SparkSession, data_dir: str, revenue_table: str = "extract_order_revenue", report_table: str = "audited_monthly_report"
+) -> DataFrame:
+    """From raw extract files to the monthly sales report in one run.
+
+    Loads new files (lines that cannot be typed are quarantined), stores each order's
+    revenue and the report as tables and returns the report.
+    """
+    store = load_extracts(spark, data_dir)
+    revenue = monthly_report.extract_order_revenue(store.rows("orders"), store.rows("items"), store.manifest())
+    report = monthly_report.audited_monthly_report(write_table(spark, revenue, revenue_table))
+    return write_table(spark, report, report_table)
+
+
 def raw_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file: kind, line counts, blank and repeated lines, header."""
     return extracts.raw_file_profile(order_files(spark, data_dir))

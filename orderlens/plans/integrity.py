@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import double_entries, integrity, outliers
+from orderlens.operators import double_entries, integrity, lost_numbers, outliers
 from orderlens.sources.catalog import write_table
 from orderlens.sources.tables import order_headers, order_lines
 
@@ -64,6 +64,11 @@ def line_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.line_value_outliers(order_lines(spark, data_dir))
 
 
+def missing_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of order numbers that never arrived, with the lines that name them."""
+    return lost_numbers.missing_order_numbers(order_headers(spark, data_dir), order_lines(spark, data_dir))
+
+
 def mismatch_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten mismatched records in load order."""
     return integrity.mismatch_sample(*_inputs(spark, data_dir))
@@ -171,3 +176,18 @@ WITH named AS (
   FROM named JOIN usual USING (name)
 )
 SELECT * FROM judged WHERE quantity_off OR price_off"""
+
+MISSING_ORDER_NUMBERS_SQL = """
+WITH known AS (
+  SELECT order_id, min(order_date) AS day FROM order_headers WHERE order_id IS NOT NULL GROUP BY 1
+), steps AS (
+  SELECT order_id + 1 AS first_missing, lead(order_id) OVER w - 1 AS last_missing,
+         day AS date_before, lead(day) OVER w AS date_after
+  FROM known WINDOW w AS (ORDER BY order_id)
+), named AS (
+  SELECT order_id, coalesce(sum(quantity * unit_price), 0) AS amount FROM order_lines GROUP BY 1
+)
+SELECT first_missing, last_missing, last_missing - first_missing + 1 AS n_missing, date_before, date_after,
+       count(order_id) AS n_orphan_orders, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS lines_value
+FROM steps LEFT JOIN named ON order_id BETWEEN first_missing AND last_missing
+WHERE last_missing >= first_missing GROUP BY ALL"""

@@ -1,11 +1,13 @@
 """Incremental merge jobs, built load by load from the extracts: current orders and
-order lines, where the first record wins, and the history of all order versions."""
+order lines, where the first record wins, the history of all order versions and daily
+summaries of active customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import job_folder
+from orderlens.sources.active_customers import ActiveCustomers
 from orderlens.sources.extracts import source_key
 from orderlens.sources.history import VersionHistory
 from orderlens.sources.tables import (
@@ -62,6 +64,15 @@ def order_version_history(spark: SparkSession, data_dir: str, loads_per_merge: i
     return store.history()
 
 
+def customer_sketch_by_range(spark: SparkSession, data_dir: str, loads_per_merge: int = 31) -> DataFrame:
+    """Add pending order loads to the daily customer summaries and estimate, from these
+    alone, the distinct customers of the 7, 30 and 90 days up to every day."""
+    key = source_key(table_path(data_dir, ORDER_HEADERS))
+    store = ActiveCustomers(spark, job_folder(spark, f"merge/active_customers/{key}"))
+    store.merge_pending(order_headers(spark, data_dir), loads_per_merge)
+    return store.in_ranges()
+
+
 ORDER_EXTRACT_UPSERT_SQL = """
 SELECT order_id, customer_id, order_date, total_amount, status, loaded_at, ingest_seq FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at, ingest_seq) AS rn FROM order_headers

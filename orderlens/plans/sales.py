@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
 from orderlens.functions.money import MONEY_SUM
-from orderlens.operators import as_reported, cleaning, integrity, metrics, prices, spellings
+from orderlens.operators import as_reported, baskets, cleaning, integrity, metrics, prices, spellings
 from orderlens.operators import timeseries as ts
 from orderlens.sources.tables import order_headers, order_lines
 
@@ -31,6 +31,11 @@ def price_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_in_effect(*_inputs(spark, data_dir))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that are often bought in one order."""
+    return baskets.bought_together(order_lines(spark, data_dir))
+
+
 def product_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of product spellings that may mean one product."""
     return spellings.product_spelling_groups(order_lines(spark, data_dir))

@@ -15,6 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.session import new_run_folder
 
 
+def stored_rows(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _release_name(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(name):
         return

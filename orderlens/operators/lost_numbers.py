@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import MONEY_SUM, line_amount
 
-# Numbers are put in order block by block: 2^20 numbers make a block, 2^20 blocks a
-# larger one, and the rest of the 64 bits leaves at most 2^24 of those.
-BLOCK_BITS = (20, 40)
+# Numbers are put in order block by block: 2^16 numbers make a block, 2^16 blocks a
+# larger one, and so on up to all 64 bits. No task orders more than 2^16 rows at a time.
+BLOCK_BITS = (16, 32, 48)
 
 
 def _steps(rows: DataFrame, block) -> tuple[DataFrame, DataFrame]:
@@ -64,8 +66,7 @@ def missing_order_numbers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     for block in [*(F.shiftright("at", bits) for bits in BLOCK_BITS), F.lit(0).cast("long")]:
         steps, rows = _steps(rows, block)
         found.append(steps.where("first IS NULL OR n_orphans > 0 OR first.id > below.id + 1"))
-    steps = found[0].unionByName(found[1]).unionByName(found[2])
-    ranges = steps.groupBy("below").agg(
+    ranges = reduce(DataFrame.unionByName, found).groupBy("below").agg(
         F.min("first").alias("above"), F.sum("n_orphans").alias("n_orphan_orders"), F.sum("value").cast(MONEY_SUM).alias("lines_value")
     )
     return ranges.where("above IS NOT NULL").select(

@@ -29,8 +29,9 @@ def bought_together(lines: DataFrame, min_orders: int = 5, min_share: str = "0.0
     n_baskets = bought.select(F.count_distinct("order_id")).first()[0]
     limit = max(min_orders, math.ceil(Decimal(min_share) * n_baskets))
     frequent = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= limit)
+    # At most 1 / min_share products for each product of an average order, so they can be sent.
     baskets = stored_rows(
-        bought.join(frequent, "product").groupBy("order_id").agg(F.collect_list("product").alias("items")).where("size(items) > 1").select("items"),
+        bought.join(F.broadcast(frequent), "product").groupBy("order_id").agg(F.collect_list("product").alias("items")).where("size(items) > 1").select("items"),
         "baskets",
     )
     # Half an order less than the limit, so that rounding can't move it.

@@ -9,21 +9,16 @@ Exact, without comparing all pairs:
 3. A cell collects the documents of all shingles that have the same least
    holder; every similar pair meets in one.
 4. A small histogram of its shingle hashes bounds what a document can have in
-   common with another. Only documents that could be similar to another one of
-   their cell have their texts sent there.
-5. In each cell, T-occurrence searches with DivideSkip find the documents that
-   share enough shingles: the short inverted lists are merged by a heap, the
-   long ones only probed for what the merge leaves over.
+   common with another. It splits a cell into groups outside of which none of
+   their documents has a similar one. Only such groups have their texts sent,
+   and a group that several cells found is searched once.
+5. In each group, inverted lists count what a document shares with every other.
 6. The links found are joined to connected groups.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
-from heapq import merge
-from math import log2
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +34,15 @@ PERCENT = 75
 #: A shingle in more than this share of a task's documents counts as frequent.
 FREQUENT = 1 / 1000
 #: Shingles whose counts a task holds at a time.
-HELD = 3_000_000
+HELD = 1_000_000
 #: Postings that a task collects before it sends them on.
-SENT = 1_000_000
+SENT = 300_000
 #: Postings that one task groups at a time.
-RANGE_POSTINGS = 500_000
-#: A larger cell is searched in blocks of about this many documents.
+RANGE_POSTINGS = 250_000
+#: A larger cell is searched in parts of about this many documents,
 CELL_DOCUMENTS = 4_000
-#: Weight of a probe against a merge step in DivideSkip's choice of long lists.
-PROBE_WEIGHT = 0.0085
+#: and this many shingles.
+CELL_SHINGLES = 2_000_000
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -267,34 +262,61 @@ def _range_cells(key: tuple, rows: pa.Table) -> pa.Table:
     )
 
 
-def could_link(sizes: np.ndarray, sketch: list[np.ndarray]) -> np.ndarray:
-    """Which documents of a cell could be similar to another one by their sketches.
+def _possible_partners(sizes: np.ndarray, sketch: list[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A search for the documents of a cell that could be similar to a given one by their sketches.
 
     Similar sets have sketches of the same length, or one of twice the other's.
     """
-    stays = np.zeros(len(sizes), bool)
     lengths = np.array([len(x) for x in sketch])
     tables = {}
     for length in np.unique(lengths).tolist():
         same, twice = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
         halved = [sketch[i].reshape(-1, 2).sum(1, dtype=np.int16) for i in twice]
         tables[length] = np.concatenate([same, twice]), np.array([*(sketch[i] for i in same), *halved], np.int16), len(same)
-    for i, own in enumerate(sketch):
-        if stays[i]:
-            continue
-        found = []
+
+    def partners(i: int) -> np.ndarray:
+        own, found = sketch[i], []
         others, counts, _ = tables[len(own)]
         found.append((others, np.minimum(counts, own).sum(1)))
         if len(own) // 2 in tables:
             others, counts, n = tables[len(own) // 2]
             found.append((others[:n], np.minimum(counts[:n], own.reshape(-1, 2).sum(1, dtype=np.int16)).sum(1)))
-        for others, common in found:
-            similar = others[(100 * common >= PERCENT * (sizes[i] + sizes[others] - common)) & (others != i)]
+        return np.concatenate(
+            [others[(100 * common >= PERCENT * (sizes[i] + sizes[others] - common)) & (others != i)] for others, common in found]
+        )
+
+    return partners
+
+
+def could_link(sizes: np.ndarray, sketch: list[np.ndarray]) -> np.ndarray:
+    """Which documents of a cell could be similar to another one by their sketches."""
+    partners = _possible_partners(sizes, sketch)
+    stays = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if not stays[i]:
+            similar = partners(i)
             if len(similar):
                 stays[similar] = stays[i] = True
     return stays
 
 
+def possible_groups(sizes: np.ndarray, sketch: list[np.ndarray]) -> np.ndarray:
+    """The group of each document of a cell; by their sketches, similar ones are in the same."""
+    partners = _possible_partners(sizes, sketch)
+    group, seen = np.full(len(sizes), -1), np.zeros(len(sizes), bool)
+    for start in range(len(sizes)):
+        waiting = [] if seen[start] else [start]
+        seen[start] = True
+        while waiting:
+            i = waiting.pop()
+            group[i] = start
+            similar = partners(i)
+            fresh = similar[~seen[similar]]
+            seen[fresh] = True
+            waiting += fresh.tolist()
+    return group
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of batches sorted by ``cell``, cut only between cells."""
     held: list[pa.RecordBatch] = []
@@ -311,76 +333,89 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _by_cell(part: pa.Table) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
+    """The rows, set sizes and sketches of each cell."""
+    cells, sizes = part["cell"].to_numpy(), part["n"].to_numpy()
+    sketch = [np.frombuffer(x, np.uint8) for x in part["sketch"].to_pylist()]
+    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+    for a, b in zip(starts, [*starts[1:], len(cells)]):
+        yield slice(a, b), sizes[a:b], sketch[a:b]
+
+
 def _likely_members(rows: DataFrame) -> DataFrame:
-    """The (cell, digest) pairs of documents that could have a similar one in the cell."""
+    """The groups of documents that could be similar, as (cell, digest) pairs with
+    cells of their own: the same group has the same one wherever it was found."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_cells(batches):
-            cells, sizes = part["cell"].to_numpy(), part["n"].to_numpy()
-            sketch = [np.frombuffer(x, np.uint8) for x in part["sketch"].to_pylist()]
-            starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])) if len(cells) else []
-            stays = [could_link(sizes[a:b], sketch[a:b]) for a, b in zip(starts, [*starts[1:], len(cells)])]
-            kept = part.select(["cell", "digest"]).filter(pa.array(np.concatenate([np.zeros(0, bool), *stays])))
-            yield from kept.to_batches()
+            digests = part["digest"].to_numpy()
+            for rows, sizes, sketch in _by_cell(part):
+                _, group, n = np.unique(possible_groups(sizes, sketch), return_inverse=True, return_counts=True)
+                names = np.zeros(len(n), np.uint64)
+                np.add.at(names, group, mix(digests[rows].view(np.uint64)))
+                stays = n[group] > 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[group][stays].view(np.int64)), pa.array(digests[rows][stays])], names=["cell", "digest"]
+                )
 
     rows = rows.select("cell", "digest", "n", "sketch").repartition("cell").sortWithinPartitions("cell")
-    return rows.mapInArrow(run, "cell long, digest long")
+    return rows.mapInArrow(run, "cell long, digest long").distinct()
+
+
+def _without_strangers(rows: DataFrame, cell_documents: int) -> DataFrame:
+    """The (cell, digest) pairs of large cells whose documents could be similar to another one there.
+
+    A task compares the sketches of two parts of a cell, each of about ``cell_documents``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_cells(batches):
+            stays = np.concatenate([could_link(sizes, sketch) for _, sizes, sketch in _by_cell(part)])
+            kept = part.select(["whole", "digest"]).rename_columns(["cell", "digest"])
+            yield from kept.filter(pa.array(stays)).to_batches()
+
+    parts = F.ceil(F.col("members") / cell_documents)
+    rows = rows.select("*", parts.alias("parts"), F.pmod(F.xxhash64("digest"), parts).alias("part"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    pair = F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other"))
+    rows = rows.select(pair.alias("cell"), F.col("cell").alias("whole"), "digest", "n", "sketch")
+    found = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "cell long, digest long")
+    return found.distinct()
 
 
 class CellIndex:
-    """Inverted lists of one cell, with DivideSkip searches over them."""
+    """Inverted lists of the documents of one cell."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = [len(s) for s in sets]
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        self.sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")
-        values, owner = values[order], owner[order]
+        values = values[order]
         starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        ends = np.append(starts[1:], len(values))
-        self.postings: list[int] = owner.tolist()
-        shared = ends - starts > 1
-        number = np.repeat(np.arange(len(starts)), ends - starts)
-        held = shared[number]
-        self.starts, self.ends = starts.tolist(), ends.tolist()
-        by_document = np.argsort(owner[held], kind="stable")
-        lists = number[held][by_document]
-        cuts = np.searchsorted(owner[held][by_document], np.arange(len(sets) + 1))
+        lengths = np.diff(np.append(starts, len(values)))
+        self.postings = owner[order]
+        self.starts, self.lengths = starts, lengths
+        number = np.empty(len(values), np.int32)
+        number[order] = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
         #: Per document, its lists that hold others too.
-        self.lists = [lists[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        self.lengths = ends - starts
+        shared = lengths[number] > 1
+        cuts = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(self.sizes)])]
+        self.lists, self.cuts = number[shared], cuts
 
-    def search(self, document: int) -> list[int]:
+    def search(self, document: int) -> np.ndarray:
         """All documents similar to the given one."""
         size = self.sizes[document]
-        needed = -(-PERCENT * size // 100)
-        lists = self.lists[document]
-        if len(lists) < needed:
-            return []
-        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
-        longest = int(self.lengths[lists[-1]])
-        long = min(needed - 1, int(needed / (PROBE_WEIGHT * log2(longest) + 1)))
-        short, probed = lists[: len(lists) - long].tolist(), lists[len(lists) - long :].tolist()
-        postings, starts, ends = self.postings, self.starts, self.ends
-        found, previous, count = [], -1, 0
-        for other in merge(*(postings[starts[k] : ends[k]] for k in short)):
-            if other != previous:
-                if count >= needed - long:
-                    found.append((previous, count))
-                previous, count = other, 0
-            count += 1
-        if count >= needed - long:
-            found.append((previous, count))
-        similar = []
-        for other, common in found:
-            if other == document or 100 * min(size, self.sizes[other]) < PERCENT * max(size, self.sizes[other]):
-                continue
-            for k in probed:
-                at = bisect_left(postings, other, starts[k], ends[k])
-                common += at < ends[k] and postings[at] == other
-            if 100 * common >= PERCENT * (size + self.sizes[other] - common):
-                similar.append(other)
-        return similar
+        lists = self.lists[self.cuts[document] : self.cuts[document + 1]]
+        if 100 * len(lists) < PERCENT * size:
+            return np.zeros(0, np.int64)
+        lengths = self.lengths[lists]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[lists] - ends + lengths, lengths)
+        common = np.bincount(self.postings[at], minlength=len(self.sizes))
+        similar = 100 * common >= PERCENT * (size + self.sizes - common)
+        similar[document] = False
+        return np.flatnonzero(similar)
 
 
 def cell_groups(sets: list[np.ndarray], asked: list[int] | None = None) -> list[int]:
@@ -390,30 +425,27 @@ def cell_groups(sets: list[np.ndarray], asked: list[int] | None = None) -> list[
     never has to search: one search settles a cell of copies. ``asked`` limits
     the searches to these documents.
     """
-    parent = list(range(len(sets)))
-    members = {i: [i] for i in parent}
+    group, members = np.arange(len(sets)), np.ones(len(sets), np.int64)
     index = CellIndex(sets)
     waiting = list(range(len(sets))) if asked is None else asked
     largest = 0
     while waiting:
         passed = []
         for document in waiting:
-            if asked is None and parent[document] == largest and len(members[largest]) > 1:
+            if asked is None and group[document] == largest and members[largest] > 1:
                 passed.append(document)
                 continue
-            for other in index.search(document):
-                a, b = parent[document], parent[other]
-                if a != b:
-                    a, b = (a, b) if len(members[a]) >= len(members[b]) else (b, a)
-                    for m in members[b]:
-                        parent[m] = a
-                    members[a] += members.pop(b)
-                    if len(members[a]) > len(members.get(largest, ())):
-                        largest = a
+            met = np.unique(group[np.append(index.search(document), document)])
+            if len(met) > 1:
+                # A group is named after its least member.
+                group[np.isin(group, met)] = met[0]
+                members[met[0]] = members[met].sum()
+                members[met[1:]] = 0
+                if members[met[0]] > members[largest]:
+                    largest = met[0]
         # Another group may have become the largest since these were passed over.
-        waiting = [d for d in passed if parent[d] != largest]
-    least = {root: min(group) for root, group in members.items()}
-    return [least[p] for p in parent]
+        waiting = [d for d in passed if group[d] != largest]
+    return group.tolist()
 
 
 def _cell_links(rows: DataFrame) -> DataFrame:
@@ -515,24 +547,30 @@ def near_duplicate_groups(
     # One document stands for all with the same set.
     first = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     drawn = sets.where("n > 0").groupBy("digest").agg(F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
-    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / cell_documents)
-    placed = cells.join(sizes, "cell").select(
-        "digest", "cell", parts.alias("parts"), F.pmod(F.xxhash64("digest"), parts).alias("part")
-    )
-    likely = _likely_members(placed.where("parts = 1").join(drawn.hint("merge"), "digest"))
-    placed = placed.where("parts > 1").unionByName(
-        likely.select("digest", "cell", F.lit(1).cast("long").alias("parts"), F.lit(0).cast("long").alias("part"))
-    )
+
+    def sketched(cells: DataFrame) -> DataFrame:
+        return cells.select("digest", "cell", "members").join(drawn.hint("merge"), "digest")
+
+    members = F.count(F.lit(1)).alias("members")
+    large = F.col("members") > cell_documents
+    met = cells.join(cells.groupBy("cell").agg(members).where("members > 1"), "cell")
+    groups = _likely_members(sketched(met.where(~large)))
+    if not met.where(large).isEmpty():
+        related = stored(_without_strangers(sketched(met.where(large)), cell_documents), "shingle_cells")
+        met = related.join(related.groupBy("cell").agg(members), "cell")
+        groups = groups.unionByName(_likely_members(sketched(met.where(~large)))).distinct()
+        groups = groups.unionByName(met.where(large).select("cell", "digest"))
+    groups = stored(groups, "shingle_groups")
+    sizes = groups.join(drawn.select("digest", "n").hint("merge"), "digest").groupBy("cell").agg(members, F.sum("n").alias("shingles"))
+    parts = F.ceil(F.greatest(F.col("members") / cell_documents, F.col("shingles") / CELL_SHINGLES))
+    placed = groups.join(sizes, "cell").select("digest", "cell", parts.alias("parts"), F.pmod(F.xxhash64("digest"), parts).alias("part"))
+
     wanted = placed.groupBy("digest").agg(F.collect_list(F.struct("cell", "part", "parts")).alias("places")).join(first, "digest")
     texts = docs.join(wanted.hint("merge"), "doc_id").select("digest", "text", F.explode("places").alias("place"))
     members = texts.select("digest", "text", "place.*")
-    in_parts = members.withColumn("asks", F.lit(False))
-    links = stored(_cell_links(in_parts), "shingle_links")
-
-    large = sizes.where(F.col("members") > cell_documents)
-    if not large.isEmpty():
-        links = _across_parts(members.where("parts > 1"), links, cell_documents)
+    links = stored(_cell_links(members.withColumn("asks", F.lit(False))), "shingle_links")
+    if not placed.where("parts > 1").isEmpty():
+        links = _across_parts(members.where("parts > 1"), links)
     roots = connected(links)
     named = sets.join(roots, F.col("digest") == F.col("node"), "left").withColumn(
         "root", F.when(F.col("n") > 0, F.coalesce("root", "digest"))
@@ -543,19 +581,21 @@ def near_duplicate_groups(
     )
 
 
-def _across_parts(members: DataFrame, links: DataFrame, cell_documents: int) -> DataFrame:
+def _across_parts(members: DataFrame, links: DataFrame) -> DataFrame:
     """Links between the parts of large cells.
 
     First one document of each cell is searched in all its parts, which joins
     the copies of one text. Then all documents outside their cell's largest
     group are searched in all parts; no link between two groups lacks such an
     end. The searching documents of a cell are split into blocks, so that a task
-    compares one block with one part, both of about ``cell_documents``.
+    compares one block with one part, both of about the same size.
     """
+    names = members.select("cell", "digest", "parts")
+    room = names.groupBy("cell").agg((F.count(F.lit(1)) / F.max("parts")).alias("room"))
 
     def searched(asking: DataFrame) -> DataFrame:
-        blocks = F.ceil(F.count(F.lit(1)) / cell_documents)
-        sizes = asking.groupBy("cell").agg(blocks.alias("blocks"))
+        blocks = F.ceil(F.count(F.lit(1)) / F.max("room"))
+        sizes = asking.join(room, "cell").groupBy("cell").agg(blocks.alias("blocks"))
         block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
         asking = asking.join(sizes, "cell").select("cell", "digest", block.alias("own"))
         met = members.join(sizes, "cell").join(asking, ["cell", "digest"], "left")
@@ -570,7 +610,6 @@ def _across_parts(members: DataFrame, links: DataFrame, cell_documents: int) ->
         )
         return _cell_links(asked.unionByName(rest))
 
-    names = members.select("cell", "digest", "parts")
     centres = names.groupBy("cell").agg(F.min("digest").alias("digest"))
     links = stored(links.unionByName(searched(centres)), "shingle_links")
     grouped = names.join(connected(links), F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))

@@ -74,3 +74,21 @@ def test_no_task_holds_a_whole_cell_of_unlike_documents(spark, monkeypatch):
     got = {r["doc_id"]: r["component_id"] for r in nd.near_duplicate_groups(docs, cell_documents=10).collect()}
     assert got == {i: i for i in range(80)} | {100 + i: i for i in range(5)}
     assert len(largest) == 3 and max(largest) <= 45
+
+
+def test_texts_that_only_share_a_passage_are_not_sent_to_their_cell(spark, monkeypatch):
+    # Made-up texts: the same 40 words, then 400 of their own; the last one repeats another but for one word.
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, " ".join([passage, *(f"t{i}x{j}" for j in range(400))])) for i in range(40)]
+    rows.append((99, rows[7][1] + " more"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sent, links = [], nd._cell_links
+
+    def watched(members):
+        sent.append(members.count())
+        return links(members)
+
+    monkeypatch.setattr(nd, "_cell_links", watched)
+    got = {r["doc_id"]: r["component_id"] for r in nd.near_duplicate_groups(docs, cell_documents=10).collect()}
+    assert got == {i: i for i in range(40)} | {99: 7}
+    assert sent == [2]

@@ -2,7 +2,7 @@
 
 A word is a run of characters other than the ASCII white space characters
 (space, tab, line feed, vertical tab, form feed, carriage return). Batches are
-read as UTF-8 bytes and handled a few megabytes at a time, so memory stays
+read as UTF-8 bytes and handled half a megabyte at a time, so memory stays
 bounded whatever the batch size; only a single longer text is held whole.
 """
 
@@ -22,7 +22,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.sources.merged_loads import MergedLoads
+from orderlens.sources.merged_loads import MergedLoads, possibly_among
 
 
 class VersionHistory(MergedLoads):
@@ -54,8 +54,7 @@ class VersionHistory(MergedLoads):
     def merge(self, rows: DataFrame, last_load: dt.date | None = None, n_loads: int = 1) -> None:
         """Merge whole loads into the history and commit."""
         content = F.struct(*self.content).alias("content")
-        touched = rows.select(self.key).distinct()
-        open_versions = self._latest(self.committed_rows().join(touched, self.key, "left_semi"), self.key)
+        open_versions = self._latest(possibly_among(self.committed_rows(), rows, [self.key]), self.key)
         known = open_versions.select(
             self.key, content, "version", "valid_from", "n_records", F.struct("last_loaded_at", "last_seq").alias("place")
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,24 @@ COMMITS_SCHEMA = T.StructType(
 )
 
 
+#: Words of 64 bits in the sketch of a load's keys. Their number is fixed, so that the
+#: sketch can be broadcast whatever the load's size.
+SKETCH_WORDS = 1 << 20
+
+
+def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of ``rows`` whose ``keys`` occur in ``others``, null equal to null, and a few more.
+
+    One bit stands for every key of ``others``. Most other rows are left out where they
+    are read, before any shuffle.
+    """
+    key = F.xxhash64(*keys)
+    word, bit = F.pmod(key, F.lit(SKETCH_WORDS)).alias("_word"), F.shiftrightunsigned(key, 58).cast("int").alias("_bit")
+    sketch = others.select(word, bit).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    marked = rows.select("*", word, bit).join(F.broadcast(sketch), "_word")
+    return marked.where(F.getbit("_bits", F.col("_bit")) == 1).select(*rows.columns)
+
+
 def load_day(loaded_at: str | Column = "loaded_at") -> Column:
     """The load a row belongs to: the UTC day of its load timestamp (one
     nightly extract per day)."""

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.sources.merged_loads import MergedLoads
+from orderlens.sources.merged_loads import MergedLoads, possibly_among
 
 #: Rows of one load follow each other by ``ingest_seq``.
 LOAD_ORDER = ("loaded_at", "ingest_seq")
@@ -40,11 +39,11 @@ class FirstWinsMerge(MergedLoads):
 
     def merge(self, rows: DataFrame, last_load: dt.date | None = None, n_loads: int = 1) -> None:
         """Merge ``rows`` (one or more whole loads) into the target and commit."""
-        w = Window.partitionBy(*self.keys).orderBy(*self.order_by)
-        firsts = rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-        present = self.target().select(*self.keys)
-        same_key = reduce(lambda a, b: a & b, (firsts[k].eqNullSafe(present[k]) for k in self.keys))
-        self.append(firsts.join(present, same_key, "left_anti"), last_load, n_loads)
+        present = possibly_among(self.target(), rows, self.keys).withColumn("_new", F.lit(False))
+        w = Window.partitionBy(*self.keys).orderBy("_new", *self.order_by)
+        both = present.unionByName(rows.select(*present.columns[:-1], F.lit(True).alias("_new")))
+        firsts = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").where("_new")
+        self.append(firsts, last_load, n_loads)
 
     def merge_pending(self, rows: DataFrame, loads_per_merge: int = 31) -> int:
         """Merge every load not yet committed; see ``merge_pending_with``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.plans import merges
 from orderlens.sources.tables import ORDER_HEADERS_SCHEMA, order_headers
 from orderlens.sources.history import VersionHistory
-from orderlens.sources.merged_loads import load_day
+from orderlens.sources.merged_loads import load_day, possibly_among
 from orderlens.sources.upsert import FirstWinsMerge
 from tests.compare import assert_same_rows
 
@@ -141,3 +141,10 @@ def test_versions_open_and_close(spark):
     store.merge(loads)
     store.merge_pending(loads)
     assert _versions(store) == expected
+
+
+def test_a_merge_leaves_out_most_rows_it_cannot_touch(spark):
+    stored = spark.range(100_000).select(F.when(F.col("id") > 0, F.col("id")).alias("order_id"), F.lit("x").alias("status"))
+    load = stored.where("order_id IS NULL OR order_id % 20000 = 7")
+    kept = [r.order_id for r in possibly_among(stored, load, ["order_id", "status"]).collect()]
+    assert {None, 7, 20007, 40007, 60007, 80007} <= set(kept) and len(kept) < 100

@@ -9,7 +9,9 @@ padding however many partitions there are.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -26,36 +28,106 @@ OPEN_WINDOWS = 16
 MAX_ROOM = 16
 #: Leftovers of so many partitions are merged by one task.
 MERGED_PARTITIONS = 64
-#: Each worker remembers the identifiers of so many different words.
+#: Each worker remembers the identifiers of so many different pieces of words.
 REMEMBERED = 1_000_000
 ID_BYTES = 4
+#: ASCII white space, as part of a character class.
+SPACES = r" \t-\r"
+#: Visible characters up to U+017F. They need no normalisation but lower case, which
+#: is one character for each except U+0130.
+LATIN = [chr(c) for c in (*range(33, 127), *range(161, 384)) if c != 0x130]
+#: The lower-case letters and the numbers among them, as parts of a character class.
+LETTERS, NUMBERS = "a-zªµºß-öø-ÿĀ-ſ", "0-9²³¹¼-¾"
+#: How vocabularies of this kind split words, and the same for lower-cased Latin words;
+#: letters come first there, being the most frequent.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PIECES = re.compile(rf"[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+")
 
 
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
     For vocabularies that drop white space, where each word between spaces is
-    encoded on its own; different words are encoded once and then looked up.
+    encoded on its own. If the vocabulary lower-cases words and splits them by
+    ``SPLIT``, Latin words are split here and their pieces encoded; all other words
+    are left whole to the library. Different pieces are encoded once and then looked
+    up, so a word in capitals or before a comma is not encoded again.
     """
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        spec, vocabulary = json.loads(definition), self.tokenizer.get_vocab()
+        suffix, plain = _piece_suffix(spec), ""
+        if suffix and all(c + suffix in vocabulary for c in pre_tokenizers.ByteLevel.alphabet()):
+            # Special tokens are found before anything is split.
+            special = {t["content"][0] for t in spec.get("added_tokens", [])}
+            plain = re.escape("".join(c for c in LATIN if c not in special))
+            # The last token of a piece, and no other, has the suffix.
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.bare = Tokenizer(self.tokenizer.model)
+            self.bare.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
+        self.other = re.compile(rf"[^{plain}{SPACES}]")
+        self.whole = re.compile(rf"(?<![^{SPACES}])([^{SPACES}]*[^{plain}{SPACES}][^{SPACES}]*)")
+
+    def split(self, text: str) -> list[str]:
+        """The parts of a text that are encoded one by one."""
+        if not self.other.search(text):
+            return PIECES.findall(text.lower())
+        parts = []
+        for i, part in enumerate(self.whole.split(text)):
+            if i % 2:
+                parts.append(part)
+            else:
+                parts += PIECES.findall(part.lower())
+        return parts
+
+    def _learn(self, parts: set[str]) -> None:
+        whole = list(filter(self.other.search, parts))
+        found = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        self.known.update(zip(whole, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        pieces = list(parts.difference(whole))
+        if pieces:
+            (found,) = self.bare.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = (ID_BYTES * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            ids = ids.tobytes()
+            self.known.update(zip(pieces, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        missing = list(set(chain.from_iterable(split)).difference(self.known))
+        split = [self.split(t.decode()) for t in texts]
+        missing = set(chain.from_iterable(split)).difference(self.known)
         if missing:
             if len(self.known) + len(missing) > REMEMBERED:
                 self.known.clear()
-                missing = list(set(chain.from_iterable(split)))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            self.known.update(zip(missing, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+                missing = set(chain.from_iterable(split))
+            self._learn(missing)
+        return [b"".join(map(self.known.__getitem__, parts)) + self.end for parts in split]
+
+
+def _piece_suffix(spec: dict) -> str | None:
+    """What the last token of a piece ends with, if the vocabulary lower-cases words
+    and splits them by ``SPLIT``."""
+    match spec:
+        case {
+            "normalizer": {"normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}]},
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+            "model": {"type": "BPE", "end_of_word_suffix": suffix},
+        } if pattern == SPLIT:
+            return suffix
+    return None
 
 
 _encoders: dict[tuple[int, int], WordEncoder] = {}

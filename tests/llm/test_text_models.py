@@ -3,6 +3,7 @@ made-up texts with odd cases: null, empty, white space only, repeats, very long.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -114,6 +115,34 @@ def test_packed_pieces_restore_every_document():
         assert joined == [*library.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_words_in_other_case_or_beside_marks_are_encoded_once():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read(), 2)
+    words = [f"{a}{b}" for a in ("stra", "élé", "ma") for b in ("ße", "phant", "rin")]
+    texts = [f"{w} {w.title()}, ({w})! {w}... {w}'s" for w in words]
+    encoder.encode([t.encode() for t in texts])
+    assert set(encoder.known) == {*words, ",", "(", ")!", "...", "'s"}
+
+
+@pytest.mark.parametrize("lower_cases", [True, False])
+def test_word_ids_match_the_library(lower_cases):
+    from tokenizers import Tokenizer
+
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        spec = json.load(f)
+    if not lower_cases:
+        spec["normalizer"]["normalizers"].pop()
+    definition = json.dumps(spec)
+    # Made-up texts of characters that are normalised, split or found in special ways.
+    signs = [*map(chr, range(1, 0x250)), *"'sStTrReEvVlLdDmM " * 15, *"“’…\u0301\u0308Σσς漢😀ﬁ\u2003\u3000"]
+    signs += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "e\u0301"]
+    rng = random.Random(5)
+    texts = [t or "" for t in TEXTS] + ["".join(rng.choices(signs, k=rng.randrange(80))) for _ in range(3000)]
+    library = Tokenizer.from_str(definition)
+    for text, ids in zip(texts, packing.WordEncoder(definition, 2).encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_byte_model_matches_a_direct_recursion():
     texts = ["abracadabra", "abc abd", "", "zz", "banana bandana", "é"]
     (block,) = blocks(pa.array(texts), lower=True)
